@@ -109,7 +109,7 @@ def upsert(target: DataFrame, changes: DataFrame, key: str = "_id",
     incoming = winners.join(current, key, "left").where(
         F.col("_cur").isNull() | (applied_key > F.col("_cur"))
     ).drop("_cur")
-    kept = tgt.join(incoming.select(key), key, "left_anti")
+    kept = tgt.where(F.col(key).isNotNull()).join(incoming.select(key), key, "left_anti")
     unkeyed = tgt.where(F.col(key).isNull())
     new_unkeyed = (
         changes.where(F.col(key).isNull())
