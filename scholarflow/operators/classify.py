@@ -8,6 +8,7 @@ once, so every model of a comparison sees the same rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -158,10 +159,14 @@ def fit_models(sided: DataFrame, kinds: Sequence[str], cols: Sequence[str] = CAT
     test = features.transform(sided.where(F.col("side") == "test"))
     counts = class_counts(train, label)
     majority = max(sorted(counts), key=lambda c: (counts[c], -c)) if counts else 0
-    models = {}
-    for kind in kinds:
-        fitted = classifier(kind, label, seed).fit(train)
-        models[kind] = PipelineModel(stages=[*features.stages, fitted])
+    train.count()
+
+    def fit(kind: str) -> PipelineModel:
+        return PipelineModel(stages=[*features.stages, classifier(kind, label, seed).fit(train)])
+
+    # Independent fits over the same persisted rows run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, len(kinds))) as pool:
+        models = dict(zip(kinds, pool.map(fit, kinds)))
     return Comparison(features, train, test, majority, models)
 
 
