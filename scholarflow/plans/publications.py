@@ -169,3 +169,19 @@ def publication_type_profile(spark: SparkSession, folder: str) -> DataFrame:
     papers = A.valid_papers(publications(spark, folder), keep=("n_citation", "venue", "volume", "issue"))
     typed = papers.select(publication_type().alias("pub_type"), citation_count("n_citation").alias("c"))
     return S.grouped_profile(typed, "pub_type", "c")
+
+
+def publication_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact table (one row per paper and author, byline rank) and the author,
+    keyword and field-of-study dimensions, written as Parquet; returns the fact."""
+    from scholarflow.config import new_output_dir
+    from scholarflow.sources.files import write_table
+
+    out = new_output_dir(spark, "warehouse")
+    tables = A.build_warehouse(publications(spark, folder))
+    write_table(tables["fact"], f"{out}/fact")
+    fact = spark.read.parquet(f"{out}/fact")
+    write_table(A.author_dimension(fact), f"{out}/authors")
+    write_table(A.array_dimension(fact, "keywords", "keyword"), f"{out}/keywords")
+    write_table(A.array_dimension(fact, "fos", "field_of_study"), f"{out}/fields_of_study")
+    return fact
