@@ -52,16 +52,19 @@ def top_h_index_authors(spark: SparkSession, folder: str, k: int = 10) -> DataFr
 
 
 def authorships_with_h_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Authorship rows of valid papers joined to their author's h-index."""
-    pubs = publications(spark, folder)
-    papers = A.valid_papers(pubs, keep=("title", "n_citation", "authors"))
+    """Authorship rows of valid papers joined to their author's h-index.
+
+    Both sides come from one authorship frame, so the repeat removal is planned
+    once and its shuffle output is reused by the metric branch.
+    """
+    papers = A.valid_papers(publications(spark, folder), keep=("title", "n_citation", "authors"))
     rows = papers.select(
-        "_id", "title", "n_citation", F.explode("authors").alias("_a")
+        "_id", "title", "n_citation", citation_count("n_citation").alias("c"), F.explode("authors").alias("_a")
     ).select(
-        "_id", "title", "n_citation",
+        "_id", "title", "n_citation", "c",
         F.col("_a._id").alias("author_id"), F.col("_a.name").alias("author_name"),
     ).where(F.col("author_id").isNotNull())
-    metrics = A.h_index(A.paper_authorships(pubs, "author_id"), "author_id").select("author_id", "h_index")
+    metrics = A.h_index(rows.select("author_id", "c"), "author_id").select("author_id", "h_index")
     return A.attach_h_index(rows, metrics).select(
         "_id", "title", "n_citation", "author_id", "author_name", "h_index"
     )
