@@ -8,6 +8,7 @@ fresh folder of the output root, so scoring later needs no refit and no new spli
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -110,13 +111,17 @@ def _evaluate(spark: SparkSession, folder: str, kinds: Sequence[str], cols: Sequ
     comp = K.fit_models(sided, kinds, cols)
     out = new_output_dir(spark, name)
     test_raw = sided.where(F.col("side") == "test")
-    results = []
-    for kind, model in comp.models.items():
+
+    def save_and_score(item):
+        kind, model = item
         model.write().overwrite().save(f"{out}/{kind}")
         scored = model.transform(test_raw)
         m = scored.agg(F.count(F.lit(1)).alias("n"), K.accuracy_expr().alias("acc"),
                        F.avg((F.col("cancelled") == comp.majority).cast("double")).alias("base")).first()
-        results.append((kind, int(m["n"]), float(m["acc"] or 0.0), float(m["base"] or 0.0)))
+        return kind, int(m["n"]), float(m["acc"] or 0.0), float(m["base"] or 0.0)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(comp.models))) as pool:
+        results = list(pool.map(save_and_score, comp.models.items()))
     train_rows = comp.train.count()
     comp.train.unpersist()
     sided.unpersist()
