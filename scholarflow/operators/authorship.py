@@ -10,11 +10,11 @@ citations; the h-index is the largest ``min(c, papers with >= c)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarflow.functions.publication import citation_count
-from scholarflow.operators.cleaning import distinct_records, valid_publications
+from scholarflow.functions.publication import citation_count, is_valid_publication
+from scholarflow.operators.cleaning import distinct_records
 
 
 def explode_authors(df: DataFrame, keep: tuple[str, ...] = ("_id",)) -> DataFrame:
@@ -56,32 +56,29 @@ def array_dimension(df: DataFrame, col: str, name: str) -> DataFrame:
     )
 
 
-def valid_papers(publications: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+def valid_papers(publications: DataFrame, keep: tuple[str | Column, ...]) -> DataFrame:
     """Publications without exact repeats that have authors and a 2+ piece title.
 
-    Only ``keep`` (plus ``_id``) leaves the scan stage; the repeat check uses a
-    fingerprint of the whole row.
+    Validity is a property of the row, so it is checked before the repeat removal
+    and only ``keep`` (plus ``_id``; names or aliased expressions) is shuffled; the
+    repeat check uses a fingerprint of the whole row.
     """
-    needed = list(dict.fromkeys(("_id", "authors", "title", *keep)))
-    deduped = distinct_records(publications, keep=needed)
-    return valid_publications(deduped).select(*dict.fromkeys(("_id", *keep)))
+    return distinct_records(publications, keep=["_id", *keep], where=is_valid_publication())
 
 
 def paper_authorships(publications: DataFrame, key: str = "author_id") -> DataFrame:
     """Authorship rows of valid papers with the parsed citation count ``c``.
 
     ``key`` is ``author_id`` (element ``_id``) or ``author_name`` (element name);
-    elements with a NULL key are dropped.
+    elements with a NULL key are dropped. Only the array of keys and the count
+    cross the repeat-removal shuffle.
     """
-    papers = valid_papers(publications, keep=("authors", "n_citation"))
     field = "_id" if key == "author_id" else "name"
-    return (
-        papers.select(
-            citation_count("n_citation").alias("c"),
-            F.explode(F.transform("authors", lambda a: a[field])).alias(key),
-        )
-        .where(F.col(key).isNotNull())
-    )
+    papers = valid_papers(publications, keep=(
+        F.transform("authors", lambda a: a[field]).alias("_keys"),
+        citation_count("n_citation").alias("c"),
+    ))
+    return papers.select("c", F.explode("_keys").alias(key)).where(F.col(key).isNotNull())
 
 
 def h_index(authorships: DataFrame, key: str = "author_id", citations: str = "c") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarflow.functions.publication import (
@@ -15,19 +15,23 @@ from scholarflow.functions.publication import (
 )
 
 
-def distinct_records(df: DataFrame, key: str = "_id", keep: Sequence[str] | None = None) -> DataFrame:
+def distinct_records(df: DataFrame, key: str = "_id", keep: Sequence[str | Column] | None = None,
+                     where: Column | None = None) -> DataFrame:
     """Drop exact repeated rows, comparing every column (nested ones included).
 
     Each row is fingerprinted on the executors (two hashes of its JSON form) and
-    only ``keep`` plus the fingerprint is shuffled: rows are repeats when ``key``
-    and both hashes agree. With ``keep=None`` all columns are kept.
+    only ``keep`` (column names or aliased expressions) plus the fingerprint is
+    shuffled: rows are repeats when ``key`` and both hashes agree. ``where``, a
+    condition on the row's own values, is applied before the shuffle (repeats
+    agree on it). With ``keep=None`` all columns are kept.
     """
     cols = df.columns
     keep = list(cols if keep is None else keep)
-    if key not in keep:
+    if not any(isinstance(k, str) and k == key for k in keep):
         keep = [key] + keep
+    source = df if where is None else df.where(where)
     return (
-        df.select(*keep, *row_fingerprint(*cols))
+        source.select(*keep, *row_fingerprint(*cols))
         .dropDuplicates([key, "_fp1", "_fp2"])
         .drop("_fp1", "_fp2")
     )

@@ -57,7 +57,8 @@ def authorships_with_h_index(spark: SparkSession, folder: str) -> DataFrame:
     Both sides come from one authorship frame, so the repeat removal is planned
     once and its shuffle output is reused by the metric branch.
     """
-    papers = A.valid_papers(publications(spark, folder), keep=("title", "n_citation", "authors"))
+    slim_authors = F.transform("authors", lambda a: F.struct(a["_id"].alias("_id"), a["name"].alias("name")))
+    papers = A.valid_papers(publications(spark, folder), keep=("title", "n_citation", slim_authors.alias("authors")))
     rows = papers.select(
         "_id", "title", "n_citation", citation_count("n_citation").alias("c"), F.explode("authors").alias("_a")
     ).select(
@@ -77,10 +78,9 @@ def author_citation_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_cited_papers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k valid papers with the most citations (largest known count per _id)."""
-    papers = A.valid_papers(publications(spark, folder), keep=("n_citation",))
+    papers = A.valid_papers(publications(spark, folder), keep=(citation_count("n_citation").alias("c"),))
     per_paper = (
-        papers.select("_id", citation_count("n_citation").alias("c"))
-        .where(F.col("c").isNotNull())
+        papers.where(F.col("c").isNotNull())
         .groupBy("_id")
         .agg(F.max("c").alias("citations"))
     )
@@ -111,8 +111,8 @@ def english_record_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _known_counts(spark: SparkSession, folder: str) -> DataFrame:
-    papers = A.valid_papers(publications(spark, folder), keep=("n_citation",))
-    return papers.select(citation_count("n_citation").alias("c"))
+    papers = A.valid_papers(publications(spark, folder), keep=(citation_count("n_citation").alias("c"),))
+    return papers.select("c")
 
 
 def citation_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,12 +142,12 @@ def papers_with_volume_issue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def papers_with_unnamed_author(spark: SparkSession, folder: str) -> DataFrame:
-    pubs = C.distinct_records(publications(spark, folder), keep=["_id", "title", "authors"])
-    return C.with_unnamed_author(pubs).select(
+    unnamed = F.exists("authors", lambda a: a["name"].isNull())
+    return C.distinct_records(publications(spark, folder), where=unnamed, keep=[
         "_id", "title",
         F.size("authors").cast("int").alias("n_authors"),
         F.size(F.filter("authors", lambda a: a["name"].isNull())).cast("int").alias("unnamed"),
-    )
+    ])
 
 
 def clean_volume_issue(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,8 +169,9 @@ def author_first_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publication_type_profile(spark: SparkSession, folder: str) -> DataFrame:
-    papers = A.valid_papers(publications(spark, folder), keep=("n_citation", "venue", "volume", "issue"))
-    typed = papers.select(publication_type().alias("pub_type"), citation_count("n_citation").alias("c"))
+    typed = A.valid_papers(publications(spark, folder), keep=(
+        publication_type().alias("pub_type"), citation_count("n_citation").alias("c"),
+    ))
     return S.grouped_profile(typed, "pub_type", "c")
 
 
