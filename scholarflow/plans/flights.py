@@ -93,7 +93,7 @@ def flight_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     the fitted indexers on the executors.
     """
     rows = prepared(spark, folder)
-    indexer = K.feature_pipeline().fit(rows).stages[0]
+    indexer = K.feature_pipeline().getStages()[0].fit(rows)
     sizes = [len(labels) for labels in indexer.labelsArray]
     indexed = indexer.transform(rows)
     offset, parts = 0, []
