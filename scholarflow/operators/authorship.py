@@ -106,14 +106,20 @@ def h_index(authorships: DataFrame, key: str = "author_id", citations: str = "c"
 def author_citations(authorships: DataFrame, key: str = "author_id", citations: str = "c") -> DataFrame:
     """Per key, the known citation counts of its authorships, highest first.
 
-    The list holds one value per authorship, so its size is that author's number of
-    papers with a known count.
+    The list holds one value per authorship. Authorships are first reduced to
+    (key, count) -> multiplicity with a map-side combine, so what is shuffled and
+    gathered per key is bounded by its number of distinct counts; the list is
+    expanded from those pairs at the end.
     """
-    return (
+    pairs = (
         authorships.where(F.col(citations).isNotNull())
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(citations), asc=False).alias("citations"))
+        .groupBy(key, citations)
+        .agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    )
+    grouped = pairs.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(citations).alias("c"), F.col("_n").alias("n"))), asc=False).alias("_p")
     )
+    return grouped.select(key, F.flatten(F.transform("_p", lambda p: F.array_repeat(p["c"], p["n"]))).alias("citations"))
 
 
 def attach_h_index(authorship_rows: DataFrame, metrics: DataFrame, key: str = "author_id") -> DataFrame:
