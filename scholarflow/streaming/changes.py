@@ -57,24 +57,64 @@ def distinct_changes(changes: DataFrame, change_id: str = "change_id") -> DataFr
     return changes.dropDuplicates([change_id])
 
 
+def with_neighbors(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str],
+                   parts: int | None = None) -> DataFrame:
+    """Add ``_prev_<c>`` and ``_next_<c>`` for each column in ``cols``: the values of
+    the row before and after it among the rows of the same ``key`` in ``order``.
+
+    The rows are range-partitioned by (key, order), so a key with very many rows is
+    split into several ordered segments instead of one window partition. Neighbors
+    are taken inside each segment; the first and last row of a segment get theirs
+    from a per-(key, segment) summary, which has at most one row per segment.
+    """
+    spark = df.sparkSession
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, key, *order).withColumn("_seg", F.spark_partition_id())
+    inside = Window.partitionBy(key, "_seg").orderBy(*order)
+    whole = Window.partitionBy(key, "_seg")
+    local = ranged.select(
+        "*",
+        *[F.lag(c).over(inside).alias(f"_lp_{c}") for c in cols],
+        *[F.lead(c).over(inside).alias(f"_ln_{c}") for c in cols],
+        F.row_number().over(inside).alias("_i"),
+        F.count(F.lit(1)).over(whole).alias("_n"),
+    )
+    edge = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_v_{c}") for c in cols])
+    segments = ranged.groupBy(key, "_seg").agg(F.min(edge).alias("_first"), F.max(edge).alias("_last"))
+    by_seg = Window.partitionBy(key).orderBy("_seg")
+    bounds = segments.select(
+        key, "_seg", F.lag("_last").over(by_seg).alias("_before"), F.lead("_first").over(by_seg).alias("_after")
+    )
+    joined = local.join(bounds, [key, "_seg"])
+    out = joined.select(
+        *df.columns,
+        *[F.when(F.col("_i") == 1, F.col("_before")[f"_v_{c}"]).otherwise(F.col(f"_lp_{c}")).alias(f"_prev_{c}")
+          for c in cols],
+        *[F.when(F.col("_i") == F.col("_n"), F.col("_after")[f"_v_{c}"]).otherwise(F.col(f"_ln_{c}")).alias(f"_next_{c}")
+          for c in cols],
+        (F.col("_i") == 1).alias("_seg_first"), F.col("_before").isNull().alias("_no_before"),
+    )
+    return out.withColumn("_is_first", F.col("_seg_first") & F.col("_no_before")).drop("_seg_first", "_no_before")
+
+
 def scd2_history(changes: DataFrame, key: str = "_id", ts: str = "updated_at", tiebreak: str = "change_id",
                  tracked: Sequence[str] = ("title", "n_citation")) -> DataFrame:
     """Type 2 history: per key, changes ordered by (``ts``, ``tiebreak``); a change
     equal in every tracked column (NULL equal to NULL) to the one before it is
-    dropped; each remaining change is valid from its ``ts`` until the next version's."""
-    rows = distinct_changes(changes.where(F.col(key).isNotNull()), tiebreak)
-    w = Window.partitionBy(key).orderBy(F.col(ts), F.col(tiebreak))
-    marked = rows.select(
-        tiebreak, key, ts, *tracked,
-        F.lag(tiebreak).over(w).alias("_prev"),
-        *[F.lag(c).over(w).alias(f"_prev_{i}") for i, c in enumerate(tracked)],
-    )
+    dropped; each remaining change is valid from its ``ts`` until the next version's.
+
+    Neighbors come from ``with_neighbors``, so a paper with a very long change list
+    is spread over several tasks.
+    """
+    rows = distinct_changes(changes.where(F.col(key).isNotNull()), tiebreak).select(tiebreak, key, ts, *tracked)
+    marked = with_neighbors(rows, key, (ts, tiebreak), tracked)
     same = F.lit(True)
-    for i, c in enumerate(tracked):
-        same = same & F.col(c).eqNullSafe(F.col(f"_prev_{i}"))
-    versions = marked.where(F.col("_prev").isNull() | ~same)
-    return versions.select(
-        tiebreak, key, *tracked, F.col(ts).alias("valid_from"), F.lead(ts).over(w).alias("valid_to")
+    for c in tracked:
+        same = same & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+    versions = marked.where(F.col("_is_first") | ~same).select(tiebreak, key, ts, *tracked)
+    closed = with_neighbors(versions, key, (ts, tiebreak), (ts,))
+    return closed.select(
+        tiebreak, key, *tracked, F.col(ts).alias("valid_from"), F.col(f"_next_{ts}").alias("valid_to")
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 

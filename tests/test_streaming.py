@@ -44,3 +44,38 @@ def test_upsert_stream_restart_equals_batch(spark, sf001, scratch_dir):
     want = CH.record_columns(CH.upsert(pubs, changes))
     assert rows_of_spark(current) == rows_of_spark(want.select(*current.columns))
     assert rows_of_spark(h_index_of(current)) == rows_of_spark(h_index_of(want))
+
+
+def test_history_of_a_hot_key_spread_over_segments(spark):
+    import datetime as dt
+    import random
+
+    from scholarflow.sources.schemas import CHANGE_SCHEMA
+
+    rnd = random.Random(3)
+    base = dt.datetime(2023, 1, 1)
+    specs = [(i, "hot" if i % 5 else f"k{i % 3}", rnd.choice(["a", "b", None]), rnd.randint(0, 60)) for i in range(400)]
+    rows = []
+    for cid, key, title, day in specs:
+        rec = {f.name: None for f in CHANGE_SCHEMA.fields}
+        rec.update(change_id=cid, _id=key, title=title, updated_at=base + dt.timedelta(hours=day),
+                   arrived_at=base, source_file="f")
+        rows.append(tuple(rec[f.name] for f in CHANGE_SCHEMA.fields))
+    changes = spark.createDataFrame(rows, CHANGE_SCHEMA).repartition(8)
+    segments = changes.repartitionByRange(8, "_id", "updated_at", "change_id").where("_id = 'hot'") \
+        .select(F.spark_partition_id().alias("p")).distinct().count()
+    assert segments > 1
+    want = []
+    for key in sorted({k for _, k, _, _ in specs}):
+        ordered = sorted((base + dt.timedelta(hours=d), c, t) for c, k, t, d in specs if k == key)
+        kept, prev = [], object()
+        for ts, cid, title in ordered:
+            if title != prev:
+                kept.append((ts, cid, title))
+            prev = title
+        for i, (ts, cid, title) in enumerate(kept):
+            nxt = kept[i + 1][0] if i + 1 < len(kept) else None
+            want.append((cid, key, title, ts, nxt, nxt is None))
+    got = [(r["change_id"], r["_id"], r["title"], r["valid_from"], r["valid_to"], r["is_current"])
+           for r in CH.scd2_history(changes, tracked=("title",)).collect()]
+    assert sorted(got, key=lambda x: x[0]) == sorted(want, key=lambda x: x[0])
