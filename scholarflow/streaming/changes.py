@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,22 +98,52 @@ def with_neighbors(df: DataFrame, key: str, order: Sequence[str], cols: Sequence
     return out.withColumn("_is_first", F.col("_seg_first") & F.col("_no_before")).drop("_seg_first", "_no_before")
 
 
+# Rows of one key that a single window task may sort; above it keys are split into segments.
+MAX_WINDOW_ROWS = 1_000_000
+
+
+def window_neighbors(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """``with_neighbors`` by a plain window per key (one task per key)."""
+    w = Window.partitionBy(key).orderBy(*order)
+    return df.select(
+        *df.columns,
+        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in cols],
+        *[F.lead(c).over(w).alias(f"_next_{c}") for c in cols],
+        (F.row_number().over(w) == 1).alias("_is_first"),
+    )
+
+
+def neighbors(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str],
+              max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+    """Previous and next values per key in ``order``: a plain window when every key
+    has at most ``max_window_rows`` rows (checked with one aggregate), otherwise the
+    segmented form that spreads a hot key over tasks."""
+    biggest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    if biggest <= max_window_rows:
+        return window_neighbors(df, key, order, cols)
+    return with_neighbors(df, key, order, cols)
+
+
 def scd2_history(changes: DataFrame, key: str = "_id", ts: str = "updated_at", tiebreak: str = "change_id",
-                 tracked: Sequence[str] = ("title", "n_citation")) -> DataFrame:
+                 tracked: Sequence[str] = ("title", "n_citation"),
+                 max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
     """Type 2 history: per key, changes ordered by (``ts``, ``tiebreak``); a change
     equal in every tracked column (NULL equal to NULL) to the one before it is
     dropped; each remaining change is valid from its ``ts`` until the next version's.
 
-    Neighbors come from ``with_neighbors``, so a paper with a very long change list
-    is spread over several tasks.
+    Neighbors come from ``neighbors``: a paper with more than ``max_window_rows``
+    changes is spread over several tasks instead of one window partition.
     """
     rows = distinct_changes(changes.where(F.col(key).isNotNull()), tiebreak).select(tiebreak, key, ts, *tracked)
-    marked = with_neighbors(rows, key, (ts, tiebreak), tracked)
+    biggest = rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    # Kept versions are a subset of the changes, so one check covers both passes.
+    pick = window_neighbors if biggest <= max_window_rows else with_neighbors
+    marked = pick(rows, key, (ts, tiebreak), tracked)
     same = F.lit(True)
     for c in tracked:
         same = same & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
     versions = marked.where(F.col("_is_first") | ~same).select(tiebreak, key, ts, *tracked)
-    closed = with_neighbors(versions, key, (ts, tiebreak), (ts,))
+    closed = pick(versions, key, (ts, tiebreak), (ts,))
     return closed.select(
         tiebreak, key, *tracked, F.col(ts).alias("valid_from"), F.col(f"_next_{ts}").alias("valid_to")
     ).withColumn("is_current", F.col("valid_to").isNull())
@@ -208,7 +239,8 @@ def apply_history_batch(spark: SparkSession, table_dir: str, batch: DataFrame, b
     if _complete(spark, out, SCD2_PARTS):
         return
     previous = latest_version(spark, table_dir, SCD2_PARTS)
-    fresh = batch.where(F.col("_id").isNotNull()).select(*[c for c in batch.columns])
+    fresh = batch.where(F.col("_id").isNotNull())
+    cached = []
     if previous is None:
         log = distinct_changes(fresh)
         history = scd2_history(log)
@@ -216,13 +248,18 @@ def apply_history_batch(spark: SparkSession, table_dir: str, batch: DataFrame, b
         old_log = spark.read.parquet(f"{previous}/log")
         old_history = spark.read.parquet(f"{previous}/history")
         added = distinct_changes(fresh).join(old_log.select("change_id"), "change_id", "left_anti")
+        added = added.persist(StorageLevel.MEMORY_AND_DISK)
         log = old_log.unionByName(added)
         touched = added.select("_id").distinct()
+        subset = log.join(touched, "_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        cached = [added, subset]
         history = old_history.join(touched, "_id", "left_anti").unionByName(
-            scd2_history(log.join(touched, "_id", "left_semi")).select(*HISTORY_COLUMNS)
+            scd2_history(subset).select(*HISTORY_COLUMNS)
         )
     write_table(log, f"{out}/log")
     write_table(history.select(*HISTORY_COLUMNS), f"{out}/history")
+    for df in cached:
+        df.unpersist()
 
 
 def run_history_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,

@@ -77,5 +77,12 @@ def test_history_of_a_hot_key_spread_over_segments(spark):
             nxt = kept[i + 1][0] if i + 1 < len(kept) else None
             want.append((cid, key, title, ts, nxt, nxt is None))
     got = [(r["change_id"], r["_id"], r["title"], r["valid_from"], r["valid_to"], r["is_current"])
-           for r in CH.scd2_history(changes, tracked=("title",)).collect()]
+           for r in CH.scd2_history(changes, tracked=("title",), max_window_rows=10).collect()]
     assert sorted(got, key=lambda x: x[0]) == sorted(want, key=lambda x: x[0])
+
+
+def test_window_and_segmented_neighbors_agree(spark, odd):
+    changes = spark.read.parquet(f"{odd}/publication_changes.parquet")
+    plain = CH.scd2_history(changes)
+    split = CH.scd2_history(changes, max_window_rows=1)
+    assert rows_of_spark(plain) == rows_of_spark(split)
