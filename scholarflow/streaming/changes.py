@@ -176,7 +176,10 @@ def upsert(target: DataFrame, changes: DataFrame, key: str = "_id",
         *record_cols, *[F.col(o).alias(a) for o, a in zip(order, APPLIED)]
     )
     applied_key = F.struct(*[F.col(a) for a in APPLIED])
-    current = tgt.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(applied_key).alias("_cur"))
+    # Only keys in this batch matter; the (small) batch key set lets the semi join
+    # be broadcast at run time so the whole table is not shuffled for the check.
+    touched = tgt.where(F.col(key).isNotNull()).join(winners.select(key), key, "left_semi")
+    current = touched.groupBy(key).agg(F.max(applied_key).alias("_cur"))
     incoming = winners.join(current, key, "left").where(
         F.col("_cur").isNull() | (applied_key > F.col("_cur"))
     ).drop("_cur")
