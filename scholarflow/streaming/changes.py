@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scholarflow.operators.lookup import is_small
 from scholarflow.sources.files import write_table
 
 HISTORY_COLUMNS = ("change_id", "_id", "title", "n_citation", "valid_from", "valid_to", "is_current")
@@ -183,7 +184,12 @@ def upsert(target: DataFrame, changes: DataFrame, key: str = "_id",
     incoming = winners.join(current, key, "left").where(
         F.col("_cur").isNull() | (applied_key > F.col("_cur"))
     ).drop("_cur")
-    kept = tgt.where(F.col(key).isNotNull()).join(incoming.select(key), key, "left_anti")
+    replaced = incoming.select(key)
+    # Replaced keys come from one batch; when their count is within the lookup bound
+    # they are broadcast, so dropping the replaced rows needs no shuffle of the table.
+    if is_small(replaced):
+        replaced = F.broadcast(replaced)
+    kept = tgt.where(F.col(key).isNotNull()).join(replaced, key, "left_anti")
     unkeyed = tgt.where(F.col(key).isNull())
     new_unkeyed = (
         changes.where(F.col(key).isNull())
