@@ -9,8 +9,8 @@ of a band are candidates, and a link is confirmed on the complete shingle sets.
 Identical shingle sets are collapsed to one class first. In each band's bucket every class is
 compared with the bucket's smallest class only; after the links found so far are merged into
 components, classes still apart from that smallest one are compared with the rest of their
-bucket. So a large group of copies costs a few links per member, and no link between different
-groups is missed.
+bucket if their sketches agree almost as often as the threshold demands. So a large group of
+copies costs a few links per member, and links between different groups are found as well.
 
 A text's words are separated by ASCII white space, with A-Z lower-cased. A text with fewer
 than five words has its whole word sequence as one shingle. Null and empty texts have none and
@@ -35,6 +35,10 @@ SHINGLE_WORDS = 5
 # Chance that a pair exactly at the threshold shares no band, and the most bands allowed.
 MISS = 1e-6
 MAX_BANDS = 48
+# Sketches are also compared by this many bits of each bin. A pair at the threshold falls below the
+# demanded agreement with a chance of about 3 in 100,000 (four standard deviations).
+BIN_BITS = 4
+DEVIATIONS = 4
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -93,31 +97,55 @@ def banding(percent: int) -> tuple[int, int]:
     return plan
 
 
-def digest_of(items: np.ndarray) -> str | None:
-    return xxhash.xxh3_128_hexdigest(items.tobytes()) if len(items) else None
+def digest_of(items: np.ndarray) -> int | None:
+    """Signed 64-bit number of a shingle set."""
+    return xxhash.xxh3_64_intdigest(items.tobytes()) - 2**63 if len(items) else None
+
+
+def short_sketch(values: np.ndarray) -> np.ndarray:
+    """The lowest bits of each bin, packed into 64-bit numbers."""
+    each = 64 // BIN_BITS
+    low = np.zeros(-(-len(values) // each) * each, np.uint64)
+    low[: len(values)] = values & np.uint64(2**BIN_BITS - 1)
+    shifts = (np.arange(each) * BIN_BITS).astype(np.uint64)
+    return np.bitwise_or.reduce(low.reshape(-1, each) << shifts, axis=1).view(np.int64)
+
+
+def agreeing(a: str, b: str, bins: int, percent: int) -> Column:
+    """Whether two short sketches agree in as many bins as a pair at the threshold would."""
+    differ = F.lit(0)
+    for k in range(-(-bins * BIN_BITS // 64)):
+        x = F.col(a)[k].bitwiseXOR(F.col(b)[k])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        differ = differ + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    same = percent / 100 + (1 - percent / 100) / 2**BIN_BITS
+    return differ <= bins * (1 - same) + DEVIATIONS * math.sqrt(bins * same * (1 - same))
 
 
 def fingerprint(text: Column, rows: int, bands: int) -> Column:
-    """(n, digest, bands) of a text: its shingle count, set digest and band keys."""
+    """(n, digest, bands, bits) of a text: its shingle count, set digest, band keys, short sketch."""
 
-    @arrow_udf("struct<n:int,digest:string,bands:array<bigint>>")
+    @arrow_udf("struct<n:int,digest:bigint,bands:array<bigint>,bits:array<bigint>>")
     def prints(texts: pa.Array) -> pa.Array:
         order = np.arange(bands, dtype=np.uint64)
-        sizes, digests, keys = [], [], []
+        sizes, digests, keys, bits = [], [], [], []
         for text in texts:
             items = shingles(text.as_py())
             sizes.append(len(items))
             digests.append(digest_of(items))
             if not len(items):
-                keys.append(np.zeros(0, np.int64))
+                keys.append([])
+                bits.append([])
                 continue
-            key = order
-            for column in sketch(items, rows * bands).reshape(bands, rows).T:
+            key, bins = order, sketch(items, rows * bands)
+            for column in bins.reshape(bands, rows).T:
                 key = mixed(key * MIX_2 + column)
             keys.append(key.view(np.int64))
+            bits.append(short_sketch(bins))
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int32()), pa.array(digests, pa.string()), pa.array(keys, pa.list_(pa.int64()))],
-            ["n", "digest", "bands"],
+            [pa.array(sizes, pa.int32()), pa.array(digests, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+            ["n", "digest", "bands", "bits"],
         )
 
     return prints(text)
@@ -126,11 +154,11 @@ def fingerprint(text: Column, rows: int, bands: int) -> Column:
 def shingle_set(text: Column) -> Column:
     """(digest, items) of a text, with its complete set of shingle hashes."""
 
-    @arrow_udf("struct<digest:string,items:array<bigint>>")
+    @arrow_udf("struct<digest:bigint,items:array<bigint>>")
     def sets(texts: pa.Array) -> pa.Array:
         found = [shingles(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays(
-            [pa.array(map(digest_of, found), pa.string()), pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))],
+            [pa.array(map(digest_of, found), pa.int64()), pa.array([f.view(np.int64) for f in found], pa.list_(pa.int64()))],
             ["digest", "items"],
         )
 
@@ -171,7 +199,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     )
     classes = stored(
         prints.where("digest is not null").groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("key", "n", "bands")).alias("m"))
+        .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("key", "n", "bands", "bits")).alias("m"))
         .select("digest", "first_id", "m.*"),
         "classes",
     )
@@ -188,11 +216,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         df.join(groups.toDF(column, "_group"), column, "left").withColumn(into, F.coalesce("_group", column)).drop("_group")
     )
     grouped = label(label(members, "digest", "group"), "center", "center_group")
-    apart = grouped.where("group != center_group").select("band", F.col("digest").alias("a"), F.col("n").alias("a_n"), F.col("group").alias("a_group"))
+    apart = grouped.where("group != center_group")
+    sketches = classes.select("digest", "bands", "bits")
+    left = apart.join(sketches, "digest").select("band", *[F.col(c).alias(f"{c}_a") for c in ("digest", "n", "group", "bands", "bits")])
+    right = grouped.where("digest != center").join(apart.select("band").distinct(), "band", "left_semi").join(sketches, "digest")
     rest = stored(
-        apart.join(grouped.select("band", "digest", "n", "group", "center"), "band")
-        .where((F.col("a_group") != F.col("group")) & (F.col("digest") != F.col("center")) & alike(F.col("a_n"), F.col("n")))
-        .select(F.least("a", "digest").alias("a"), F.greatest("a", "digest").alias("b")).distinct(),
+        left.join(right, "band").where(
+            (F.col("group_a") != F.col("group")) & alike(F.col("n_a"), F.col("n")) & agreeing("bits_a", "bits", rows * bands, percent)
+            & (F.array_intersect("bands_a", "bands")[0] == F.col("band"))
+        )
+        .select(F.least("digest_a", "digest").alias("a"), F.greatest("digest_a", "digest").alias("b")).distinct(),
         "pairs",
     )
     if not rest.isEmpty():
