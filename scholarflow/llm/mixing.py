@@ -90,23 +90,24 @@ def mixed_sources(
         .select(leaf, "whole", (F.col("share") - F.col("whole") * F.col("tokens")).alias("rest")),
         "budgets",
     )
-    order = lambda k: F.xxhash64(F.lit(seed), F.col("whole"), k)
-    part = F.pmod(F.col("order"), F.lit(SLICES))
+    order = lambda whole, k: F.xxhash64(F.lit(seed), whole, k)
+    part = lambda place: F.pmod(place, F.lit(SLICES))
 
     # The random order is by slice, then by hash. Whole slices are summed first; only the slice in
     # which a leaf's budget ends is ordered by document.
-    ranked = sizes.join(plan, leaf).select(leaf, "rest", "tokens", order(F.col("key")).alias("order")).withColumn("slice", part)
+    ranked = sizes.join(plan, leaf).select(leaf, "rest", "tokens", order("whole", "key").alias("order")).withColumn("slice", part("order"))
     slices = ranked.groupBy(leaf, "slice").agg(F.sum("tokens").alias("size"), F.first("rest").alias("rest"))
     upto = F.sum("size").over(Window.partitionBy(leaf).orderBy("slice"))
     ends = slices.withColumn("upto", upto).where("upto > rest").groupBy(leaf).agg(F.min(F.struct("slice", (F.col("rest") - F.col("upto") + F.col("size")).alias("room"))).alias("end")).select(leaf, "end.*")
     ends = stored(ends, "slices")
     last = ranked.join(ends, [leaf, "slice"]).withColumn("upto", F.sum("tokens").over(Window.partitionBy(leaf).orderBy("order")))
     cuts = last.where("upto <= room").groupBy(leaf).agg(F.max("order").alias("cut"))
-    plan = stored(plan.join(ends.select(leaf, "slice"), leaf, "left").join(cuts, leaf, "left").toDF("_leaf", "whole", "rest", "last_slice", "cut"), "cuts")
+    plan = stored(plan.join(ends.select(leaf, "slice"), leaf, "left").join(cuts, leaf, "left").toDF("_leaf", "_whole", "_rest", "_last", "_cut"), "cuts")
 
-    picked = docs.select(*columns, paths[leaf].alias("_leaf"), key.alias("_key")).join(plan, "_leaf").withColumn("order", order(F.col("_key")))
-    fits = F.col("last_slice").isNull() | (part < F.col("last_slice")) | ((part == F.col("last_slice")) & (F.col("order") <= F.col("cut")))
-    times = F.col("whole") + F.when(F.coalesce(fits, F.lit(False)) & (F.col("whole") < epochs), 1).otherwise(0)
+    picked = docs.select(*columns, paths[leaf].alias("_leaf"), key.alias("_key")).join(plan, "_leaf").withColumn("_order", order("_whole", "_key"))
+    place, last = part("_order"), F.col("_last")
+    fits = last.isNull() | (place < last) | ((place == last) & (F.col("_order") <= F.col("_cut")))
+    times = F.col("_whole") + F.when(F.coalesce(fits, F.lit(False)) & (F.col("_whole") < epochs), 1).otherwise(0)
     return picked.select(*columns, F.explode(F.when(times > 0, F.sequence(F.lit(1), times))).alias("epoch"))
 
 

@@ -35,6 +35,8 @@ SHINGLE_WORDS = 5
 # Chance that a pair exactly at the threshold shares no band, and the most bands allowed.
 MISS = 1e-6
 MAX_BANDS = 48
+# Bins of a sketch at least; bands use as many of them as they need.
+MIN_BINS = 512
 # Sketches are also compared by this many bits of each bin. A pair at the threshold falls below the
 # demanded agreement with a chance of about 3 in 100,000 (four standard deviations).
 BIN_BITS = 4
@@ -138,8 +140,8 @@ def fingerprint(text: Column, rows: int, bands: int) -> Column:
                 keys.append([])
                 bits.append([])
                 continue
-            key, bins = order, sketch(items, rows * bands)
-            for column in bins.reshape(bands, rows).T:
+            key, bins = order, sketch(items, max(MIN_BINS, rows * bands))
+            for column in bins[: rows * bands].reshape(bands, rows).T:
                 key = mixed(key * MIX_2 + column)
             keys.append(key.view(np.int64))
             bits.append(short_sketch(bins))
@@ -222,7 +224,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     right = grouped.where("digest != center").join(apart.select("band").distinct(), "band", "left_semi").join(sketches, "digest")
     rest = stored(
         left.join(right, "band").where(
-            (F.col("group_a") != F.col("group")) & alike(F.col("n_a"), F.col("n")) & agreeing("bits_a", "bits", rows * bands, percent)
+            (F.col("group_a") != F.col("group")) & alike(F.col("n_a"), F.col("n")) & agreeing("bits_a", "bits", max(MIN_BINS, rows * bands), percent)
             & (F.array_intersect("bands_a", "bands")[0] == F.col("band"))
         )
         .select(F.least("digest_a", "digest").alias("a"), F.greatest("digest_a", "digest").alias("b")).distinct(),

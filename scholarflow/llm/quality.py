@@ -115,9 +115,10 @@ def bad_labels(labels: DataFrame) -> DataFrame:
 
 def co_trained(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray] | None:
     """Weights of both views and their combination, learned from ``labels`` (doc_id, bad)."""
+    columns = ["text", "lang", "source", "n_chars"]
+    docs = docs.select("doc_id", *columns)
     known = bounded(stored(labels.withColumn("rank", F.xxhash64("doc_id")), "labels"), MAX_LABELLED)
     sample = bounded(docs.select("*", F.xxhash64("doc_id", "text").alias("rank")), MAX_UNLABELLED).drop("rank")
-    columns = ["text", "lang", "source", "n_chars"]
     part = F.pmod(F.shiftright("rank", 20), F.lit(CALIBRATION_PART))
     labelled = docs.join(F.broadcast(known), "doc_id").select(*columns, "bad", part.alias("part"))
     loose = sample.join(F.broadcast(known), "doc_id", "left_anti").select(*columns, F.lit(0).alias("bad"), F.lit(-1).cast("long").alias("part"))
