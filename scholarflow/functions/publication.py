@@ -20,7 +20,7 @@ def citation_count(n_citation: str | Column = "n_citation") -> Column:
     """Citation count as a bigint: the text trimmed of spaces when it is an
     optionally signed decimal integer, else NULL ('', 'null', '1,024', NULL)."""
     t = F.trim(_col(n_citation))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast("bigint"))
 
 
 def title_pieces(title: str | Column = "title") -> Column:
@@ -41,7 +41,7 @@ def is_present(c: str | Column) -> Column:
 
 def is_numeric_issn(issn: str | Column = "issn") -> Column:
     """Non-empty and only ASCII digits."""
-    return _col(issn).rlike(r"^[0-9]+$")
+    return _col(issn).rlike(r"\A[0-9]+\z")
 
 
 def clean_number(c: str | Column) -> Column:

@@ -76,9 +76,22 @@ def _fraction_of(label: str, fractions: dict[int, float]):
     return expr
 
 
+def repeatable_draw(df: DataFrame, seed: int, into: str = "_draw") -> DataFrame:
+    """Add a number in [0, 1) per row that depends on the row and ``seed`` alone.
+
+    Identical rows are counted and numbered, so each gets its own number; neither file
+    splits nor partitions change the result.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    text = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    draw = F.pmod(F.xxhash64(F.lit(seed), text, "_copy"), F.lit(1 << 40)) / float(1 << 40)
+    return numbered.withColumn(into, draw).drop("_copies", "_copy")
+
+
 def stratified_sample(df: DataFrame, fractions: dict[int, float], label: str = LABEL, seed: int = 42) -> DataFrame:
     """Keep each row of class c independently with probability ``fractions[c]``."""
-    return df.where(F.rand(seed) < _fraction_of(label, fractions))
+    return repeatable_draw(df, seed).where(F.col("_draw") < _fraction_of(label, fractions)).drop("_draw")
 
 
 def split_sides(df: DataFrame, train_fraction: float = 0.7, seed: int = 42) -> DataFrame:
@@ -87,8 +100,8 @@ def split_sides(df: DataFrame, train_fraction: float = 0.7, seed: int = 42) -> D
     The draw is salted away from the sampling seed so that sampling and split are
     independent.
     """
-    u = F.rand(seed * 7919 + 104729)
-    return df.withColumn("side", F.when(u < train_fraction, F.lit("train")).otherwise(F.lit("test")))
+    drawn = repeatable_draw(df, seed * 7919 + 104729)
+    return drawn.withColumn("side", F.when(F.col("_draw") < train_fraction, F.lit("train")).otherwise(F.lit("test"))).drop("_draw")
 
 
 def sampled_split(prepared: DataFrame, seed: int = 42, train_fraction: float = 0.7, label: str = LABEL) -> DataFrame:

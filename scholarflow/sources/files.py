@@ -6,6 +6,7 @@ All readers are lazy scans; all writers are distributed (one file per task), exc
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,11 +30,19 @@ def read_json(spark: SparkSession, path: str | Sequence[str], schema: T.StructTy
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = None) -> DataFrame:
-    """Many headered CSV files as one table; every column a string unless a schema is given."""
+    """Headered CSV exports as one table; every column a string unless a schema is given.
+
+    Each path is read by its own header, so exports may order or lack columns differently;
+    the files of one folder share a header.
+    """
     reader = spark.read.option("header", True).option("inferSchema", False)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(paths if isinstance(paths, str) else list(paths))
+    exports = [reader.csv(path) for path in ([paths] if isinstance(paths, str) else paths)]
+    table = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), exports)
+    if schema is None:
+        return table
+    return table.select(*[
+        (F.col(f.name) if f.name in table.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema
+    ])
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

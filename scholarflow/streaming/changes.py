@@ -59,19 +59,17 @@ def distinct_changes(changes: DataFrame, change_id: str = "change_id") -> DataFr
     return changes.dropDuplicates([change_id])
 
 
-def with_neighbors(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str],
-                   parts: int | None = None) -> DataFrame:
+def with_neighbors(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Add ``_prev_<c>`` and ``_next_<c>`` for each column in ``cols``: the values of
     the row before and after it among the rows of the same ``key`` in ``order``.
 
-    The rows are range-partitioned by (key, order), so a key with very many rows is
-    split into several ordered segments instead of one window partition. Neighbors
-    are taken inside each segment; the first and last row of a segment get theirs
-    from a per-(key, segment) summary, which has at most one row per segment.
+    The first column of ``order`` is a timestamp. Its day splits the rows of a key into
+    ordered segments, so a key with very many rows is no single window partition.
+    Neighbors are taken inside each segment; the first and last row of a segment get
+    theirs from a per-(key, day) summary.
     """
-    spark = df.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, key, *order).withColumn("_seg", F.spark_partition_id())
+    day = F.coalesce(F.to_date(order[0]), F.lit("0001-01-01").cast("date"))
+    ranged = df.withColumn("_seg", day)
     inside = Window.partitionBy(key, "_seg").orderBy(*order)
     whole = Window.partitionBy(key, "_seg")
     local = ranged.select(
@@ -99,52 +97,19 @@ def with_neighbors(df: DataFrame, key: str, order: Sequence[str], cols: Sequence
     return out.withColumn("_is_first", F.col("_seg_first") & F.col("_no_before")).drop("_seg_first", "_no_before")
 
 
-# Rows of one key that a single window task may sort; above it keys are split into segments.
-MAX_WINDOW_ROWS = 1_000_000
-
-
-def window_neighbors(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """``with_neighbors`` by a plain window per key (one task per key)."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.select(
-        *df.columns,
-        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in cols],
-        *[F.lead(c).over(w).alias(f"_next_{c}") for c in cols],
-        (F.row_number().over(w) == 1).alias("_is_first"),
-    )
-
-
-def neighbors(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str],
-              max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
-    """Previous and next values per key in ``order``: a plain window when every key
-    has at most ``max_window_rows`` rows (checked with one aggregate), otherwise the
-    segmented form that spreads a hot key over tasks."""
-    biggest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if biggest <= max_window_rows:
-        return window_neighbors(df, key, order, cols)
-    return with_neighbors(df, key, order, cols)
-
-
 def scd2_history(changes: DataFrame, key: str = "_id", ts: str = "updated_at", tiebreak: str = "change_id",
-                 tracked: Sequence[str] = ("title", "n_citation"),
-                 max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+                 tracked: Sequence[str] = ("title", "n_citation")) -> DataFrame:
     """Type 2 history: per key, changes ordered by (``ts``, ``tiebreak``); a change
     equal in every tracked column (NULL equal to NULL) to the one before it is
     dropped; each remaining change is valid from its ``ts`` until the next version's.
-
-    Neighbors come from ``neighbors``: a paper with more than ``max_window_rows``
-    changes is spread over several tasks instead of one window partition.
     """
     rows = distinct_changes(changes.where(F.col(key).isNotNull()), tiebreak).select(tiebreak, key, ts, *tracked)
-    biggest = rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    # Kept versions are a subset of the changes, so one check covers both passes.
-    pick = window_neighbors if biggest <= max_window_rows else with_neighbors
-    marked = pick(rows, key, (ts, tiebreak), tracked)
+    marked = with_neighbors(rows, key, (ts, tiebreak), tracked)
     same = F.lit(True)
     for c in tracked:
         same = same & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
     versions = marked.where(F.col("_is_first") | ~same).select(tiebreak, key, ts, *tracked)
-    closed = pick(versions, key, (ts, tiebreak), (ts,))
+    closed = with_neighbors(versions, key, (ts, tiebreak), (ts,))
     return closed.select(
         tiebreak, key, *tracked, F.col(ts).alias("valid_from"), F.col(f"_next_{ts}").alias("valid_to")
     ).withColumn("is_current", F.col("valid_to").isNull())

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from scholarflow.functions import publication as P
-from scholarflow.functions.text import tokenize
+from scholarflow.functions.text import register_tokenize, tokenize
 from scholarflow.operators import authorship as A
 from scholarflow.operators import classify as K
 from scholarflow.operators import cleaning as C
 from scholarflow.operators import vectors as V
+from scholarflow.sources.files import read_csv
 from scholarflow.sources.schemas import CHANGE_SCHEMA, PUBLICATION_SCHEMA
 from scholarflow.streaming import changes as CH
 
@@ -179,3 +180,42 @@ def test_scd2_history_versions(spark):
     got = [(r["title"], r["valid_from"], r["valid_to"], r["is_current"])
            for r in CH.scd2_history(changes).orderBy("valid_from").collect()]
     assert got == [("a", t1, t3, False), ("b", t3, None, True)]
+
+
+def test_a_final_line_break_is_no_digit(spark):
+    df = _col(spark, ["12", "12\n", "\n12", ""])
+    assert [r[0] for r in df.select(P.is_numeric_issn("v")).collect()] == [True, False, False, False]
+    assert [r[0] for r in df.select(P.citation_count("v")).collect()] == [12, None, None, None]
+
+
+def test_letters_with_several_marks_or_strokes_are_folded(spark):
+    df = _col(spark, ["Nguyễn Łódź Tromsø", None, "it's can't stop 3GIO"])
+    want = [["nguyen", "lodz", "tromso"], [], ["stop"]]
+    assert [r[0] for r in df.select(tokenize(F.col("v"))).collect()] == want
+    register_tokenize(spark, "word_tokens")
+    df.createOrReplaceTempView("texts")
+    assert [r[0] for r in spark.sql("select word_tokens(v) from texts").collect()] == want
+
+
+def test_exports_are_read_by_their_own_headers(spark, scratch_dir):
+    for name, text in (("a", "x,y\n1, 2 \n"), ("b", "y,x\n4,3\n"), ("c", "x\n5\n")):
+        with open(f"{scratch_dir}/{name}.csv", "w") as out:
+            out.write(text)
+    got = read_csv(spark, [f"{scratch_dir}/{n}.csv" for n in "abc"])
+    assert sorted(map(tuple, got.collect()), key=str) == [("1", " 2 "), ("3", "4"), ("5", None)]
+
+
+def test_samples_do_not_depend_on_partitions(spark):
+    rows = spark.range(4000).select((F.col("id") % 1500).alias("v"), (F.col("id") % 2).cast("int").alias("label"))
+    draw = lambda df: sorted(map(tuple, K.split_sides(K.stratified_sample(df, {0: 0.5, 1: 0.9}, "label")).collect()))
+    once = draw(rows.repartition(3))
+    assert once == draw(rows.repartition(11, "v"))
+    assert 1300 > sum(r[1] == 0 for r in once) > 700
+    assert 0.6 < sum(r[2] == "train" for r in once) / len(once) < 0.8
+
+
+def test_queries_are_worked_through_in_blocks(spark):
+    docs = spark.range(40).select(F.col("id").alias("_row"), F.col("id").cast("string").alias("_id"), F.array(F.cos("id"), F.sin("id")).alias("features"))
+    queries = spark.range(25).select(F.col("id").alias("query_id"), F.array(F.cos("id"), F.sin("id")).alias("features"))
+    top = lambda size: sorted(map(tuple, V.top_n_cosine(docs, queries, 3, block_size=size).drop("cosim").collect()))
+    assert top(4) == top(1000) and len(top(4)) == 75

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scholarflow.plans.changes import h_index_of, history_from_stream, upserted_from_stream
@@ -77,12 +78,22 @@ def test_history_of_a_hot_key_spread_over_segments(spark):
             nxt = kept[i + 1][0] if i + 1 < len(kept) else None
             want.append((cid, key, title, ts, nxt, nxt is None))
     got = [(r["change_id"], r["_id"], r["title"], r["valid_from"], r["valid_to"], r["is_current"])
-           for r in CH.scd2_history(changes, tracked=("title",), max_window_rows=10).collect()]
+           for r in CH.scd2_history(changes, tracked=("title",)).collect()]
     assert sorted(got, key=lambda x: x[0]) == sorted(want, key=lambda x: x[0])
 
 
-def test_window_and_segmented_neighbors_agree(spark, odd):
-    changes = spark.read.parquet(f"{odd}/publication_changes.parquet")
-    plain = CH.scd2_history(changes)
-    split = CH.scd2_history(changes, max_window_rows=1)
-    assert rows_of_spark(plain) == rows_of_spark(split)
+def test_history_keeps_every_version_of_a_hot_paper(spark):
+    """320,000 changes, most of one paper, against a plain window per paper."""
+    n = 320_000
+    paper = F.when(F.col("id") % 5 > 0, F.lit("hot")).otherwise(F.concat(F.lit("p"), (F.col("id") % 3000).cast("string")))
+    changes = spark.range(n, numPartitions=16).select(
+        F.col("id").alias("change_id"), paper.alias("_id"),
+        F.timestamp_seconds(F.lit(1_600_000_000) + F.pmod(F.xxhash64("id"), F.lit(9_000_000))).alias("updated_at"),
+        F.pmod(F.xxhash64("id"), F.lit(7)).cast("string").alias("title"),
+    )
+    order = Window.partitionBy("_id").orderBy("updated_at", "change_id")
+    kept = changes.where("title is not null").withColumn("before", F.lag("title").over(order)).where("before is null or before != title")
+    want = kept.select("change_id", "_id", F.lead("updated_at").over(order).alias("valid_to"))
+    got = CH.scd2_history(changes, tracked=("title",)).select("change_id", "_id", "valid_to")
+    assert want.count() == got.count() > 200_000
+    assert want.exceptAll(got).isEmpty()
