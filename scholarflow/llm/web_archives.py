@@ -33,6 +33,8 @@ from scholarflow.llm.storage import stored
 MIN_REVISIT_BYTES = 1000
 # A task starts a new package after this many bytes of compressed records.
 PACKAGE_BYTES = 256 << 20
+# A reading task fetches about this many bytes of compressed records.
+TASK_BYTES = 32 << 20
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -214,8 +216,9 @@ def read_archives(packages: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)], schema=schema)
                     rows, size = [], 0
 
-    places = record_locations(packages)
-    return places.repartitionByRange("package", "start").sortWithinPartitions("package", "start").mapInArrow(fetch, RECORDS)
+    places = stored(record_locations(packages), "records")
+    total = places.agg(F.sum("length")).first()[0] or 0
+    return places.repartitionByRange(1 + total // TASK_BYTES, "package", "start").sortWithinPartitions("package", "start").mapInArrow(fetch, RECORDS)
 
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
