@@ -31,8 +31,8 @@ SURE = 0.97
 CALIBRATION_PART = 4
 FEATURES = 1 << 17
 # Features seen in fewer training documents are ignored.
-MIN_DOCUMENTS = 4
-STEPS = 80
+MIN_DOCUMENTS = 12
+STEPS = 200
 REJECT = 0.5
 
 
