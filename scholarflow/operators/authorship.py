@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from scholarflow.functions.publication import citation_count, is_valid_publication
 from scholarflow.operators.cleaning import distinct_records
 
+# Authorship rows of one author that a single task joins to the author's metrics.
+ROWS_PER_TASK = 1_000_000
+
 
 def explode_authors(df: DataFrame, keep: tuple[str, ...] = ("_id",)) -> DataFrame:
     """One row per (paper, author element) with its 1-based byline position.
@@ -122,16 +125,27 @@ def author_citations(authorships: DataFrame, key: str = "author_id", citations:
     return grouped.select(key, F.flatten(F.transform("_p", lambda p: F.array_repeat(p["c"], p["n"]))).alias("citations"))
 
 
-def attach_h_index(authorship_rows: DataFrame, metrics: DataFrame, key: str = "author_id") -> DataFrame:
-    """Inner equi-join of authorship rows to per-author metrics (authors without a
-    metrics row drop out)."""
-    return authorship_rows.join(metrics, key, "inner")
+def attach_h_index(authorship_rows: DataFrame, metrics: DataFrame, key: str = "author_id",
+                   rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Inner equi-join of authorship rows to the ``h_index`` table (authors without a
+    row there drop out).
+
+    The rows of an author with more than ``rows_per_task`` papers are dealt to several
+    tasks and the author's metrics are copied to each. Only one author in every
+    ``rows_per_task`` rows can have so many, so the list of them is broadcast.
+    """
+    salts = F.ceil(F.col("papers") / rows_per_task).cast("int")
+    prolific = metrics.where(F.col("papers") > rows_per_task).select(key, salts.alias("_salts"))
+    salt = F.pmod(F.xxhash64(*authorship_rows.columns), F.coalesce("_salts", F.lit(1)))
+    rows = authorship_rows.join(F.broadcast(prolific), key, "left").withColumn("_salt", salt).drop("_salts")
+    copies = metrics.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts.cast("long") - 1)))
+    return rows.join(copies, [key, "_salt"]).drop("_salt")
 
 
 def build_warehouse(papers: DataFrame) -> dict[str, DataFrame]:
     """Fact table (one row per paper and author, byline rank) and three dimensions."""
     fact = papers.select("*", F.posexplode("authors").alias("_pos", "_a")).select(
-        *[c for c in papers.columns],
+        *[c for c in papers.columns if c != "authors"],
         (F.col("_pos") + 1).cast("int").alias("author_rank"),
         F.col("_a._id").alias("author_id"),
     )

@@ -2,17 +2,20 @@
 labels, lemmas).
 
 A lookup table is embedded in the plan only after its row count has been checked
-against ``MAX_LOOKUP_ROWS``: as a broadcast join side, or as a broadcast Python
-dict applied per Arrow batch to array columns. Above the bound the same result
-comes from shuffle joins.
+against ``MAX_LOOKUP_ROWS``: as a broadcast join side, or as broadcast Arrow columns
+in which the elements of array columns are looked up a batch at a time. Above the
+bound the same result comes from shuffle joins.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from scholarflow.config import MAX_LOOKUP_ROWS
 
@@ -41,15 +44,18 @@ def first_hits(hits: DataFrame, key: Column, rank: str, value: str, out: str) ->
     )
 
 
-def _dict_mapper(mapping_bc, keep_unmatched: bool):
-    @pandas_udf("array<string>")
-    def map_elements(values: pd.Series) -> pd.Series:
-        m = mapping_bc.value
+def _element_lookup(table: Broadcast, keep_unmatched: bool):
+    @arrow_udf("array<string>")
+    def look_up(lists: pa.Array) -> pa.Array:
+        keys, values = table.value
+        elements = lists.flatten().cast(pa.string())
+        found = values.take(pc.index_in(elements, value_set=keys))
         if keep_unmatched:
-            return values.map(lambda vs: None if vs is None else [m.get(v, v) for v in vs])
-        return values.map(lambda vs: None if vs is None else [m.get(v) for v in vs])
+            found = pc.coalesce(found, elements)
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(), dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), found, mask=lists.is_null())
 
-    return map_elements
+    return look_up
 
 
 def map_array(df: DataFrame, col: str, table: DataFrame, key: str, value: str, out: str,
@@ -61,9 +67,10 @@ def map_array(df: DataFrame, col: str, table: DataFrame, key: str, value: str, o
     """
     pairs = table.select(F.col(key).alias("k"), F.col(value).alias("v")).where(F.col("k").isNotNull())
     if is_small(pairs):
-        mapping = {r["k"]: r["v"] for r in pairs.collect()}
-        bc = df.sparkSession.sparkContext.broadcast(mapping)
-        return df.withColumn(out, _dict_mapper(bc, keep_unmatched)(F.col(col)))
+        known = pairs.toArrow()
+        columns = [known[c].combine_chunks().cast(pa.string()) for c in ("k", "v")]
+        bc = df.sparkSession.sparkContext.broadcast(columns)
+        return df.withColumn(out, _element_lookup(bc, keep_unmatched)(F.col(col)))
     keyed = df.withColumn("_row", F.monotonically_increasing_id())
     exploded = keyed.select("_row", F.posexplode(col).alias("_pos", "k"))
     matched = exploded.join(pairs, "k", "left")

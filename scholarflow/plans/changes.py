@@ -1,9 +1,8 @@
 """Jobs over the publication change feed: type 2 history of title and citation
-count, and the author h-index after every change has been applied.
+count, the current publications, and the author h-index over them.
 
 The streaming jobs read change files (JSON lines) from a folder as they arrive,
-with a declared schema and a checkpoint, and keep versioned snapshot tables under
-a fresh folder of the output root.
+with a declared schema and a checkpoint, into a change log under the output root.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from scholarflow.sources.tables import load_table
 from scholarflow.streaming import changes as CH
 
 
-
 def publication_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history of every paper's title and citation count, written as a table."""
     out = new_output_dir(spark, "publication_history")
@@ -29,25 +27,20 @@ def publication_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_from_stream(spark: SparkSession, source_dir: str, out: str | None = None,
                         files_per_batch: int = 32) -> DataFrame:
-    """Run the history stream over every file in ``source_dir`` and return the
-    current history table. Calling it again with the same ``out`` resumes from the
-    checkpoint and only applies new files."""
+    """Log every new change file in ``source_dir`` and return the type 2 history of the
+    log. Calling it again with the same ``out`` resumes from the checkpoint."""
     out = out or new_output_dir(spark, "publication_history_stream")
-    CH.run_history_stream(spark, source_dir, f"{out}/table", f"{out}/checkpoint", CHANGE_SCHEMA, files_per_batch)
-    current = CH.read_current(spark, f"{out}/table", "history", CH.SCD2_PARTS)
-    if current is None:
-        return spark.createDataFrame([], CH.scd2_history(spark.createDataFrame([], CHANGE_SCHEMA)).schema)
-    return current
+    log = CH.log_changes(spark, source_dir, f"{out}/log", f"{out}/checkpoint", CHANGE_SCHEMA, files_per_batch)
+    return CH.scd2_history(log).select(*CH.HISTORY_COLUMNS)
 
 
 def upserted_from_stream(spark: SparkSession, records: DataFrame, source_dir: str, out: str | None = None,
                          files_per_batch: int = 32) -> DataFrame:
-    """Load ``records`` as the first snapshot (once), apply every change file in
-    ``source_dir`` and return the current table (record columns only)."""
+    """Log every new change file in ``source_dir`` and return ``records`` with all logged
+    changes applied (record columns only). The same ``out`` resumes from the checkpoint."""
     out = out or new_output_dir(spark, "publications_current")
-    CH.initial_load(spark, records, f"{out}/table")
-    CH.run_upsert_stream(spark, source_dir, f"{out}/table", f"{out}/checkpoint", CHANGE_SCHEMA, files_per_batch)
-    return CH.record_columns(CH.read_current(spark, f"{out}/table", "table", CH.UPSERT_PARTS))
+    log = CH.log_changes(spark, source_dir, f"{out}/log", f"{out}/checkpoint", CHANGE_SCHEMA, files_per_batch)
+    return CH.record_columns(CH.upsert(records, log))
 
 
 def h_index_of(records: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarflow.config import new_output_dir
-from scholarflow.sources.files import CORRUPT_COLUMN, ingest_dump, write_json_chunks
+from scholarflow.sources.files import CORRUPT_COLUMN, ingest_dump, unwrap_number_int, write_json_chunks
 from scholarflow.sources.schemas import PUBLICATION_SCHEMA
 from scholarflow.sources.tables import load_table
 
@@ -32,6 +32,31 @@ def dump_publications(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def count_dump(records: DataFrame) -> DataFrame:
+    """One row: ``records``, ``malformed`` ones, and ``distinct_ids`` of the others.
+
+    A body is well-formed if it is exactly one JSON object, of whatever fields and types.
+    A JSON reader stops after the first value, so the body is read inside an array and
+    inside an object: anything that follows it makes one of the two invalid or longer.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    body = unwrap_number_int(F.col("body"))
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", strict)
+    held = F.from_json(F.concat(F.lit('{"record":'), body, F.lit("}")), "map<string,string>", strict)
+    sound = F.col("body").rlike(r"^\s*\{") & (F.size(listed) == 1) & (F.size(held) == 1)
+    checked = records.select(F.when(sound, listed[0]).alias("record"))
+    return checked.agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("record").isNull()).alias("malformed"),
+        F.count_distinct(F.get_json_object("record", "$._id")).alias("distinct_ids"),
+    )
+
+
+def dump_publication_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, malformed records and distinct publication ids of the raw dump."""
+    return count_dump(load_table(spark, folder, "dump_records"))
+
+
 def dump_to_json_lines(spark: SparkSession, folder: str, rows_per_file: int = 250_000) -> DataFrame:
     """Well-formed, de-duplicated dump records written as JSON-lines files of
     bounded size (ready for the JSON readers); returns what was written."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scholarflow.config import new_output_dir
 from scholarflow.functions.publication import (
     author_first_names as first_names_expr,
 )
@@ -21,6 +22,7 @@ from scholarflow.functions.publication import (
 from scholarflow.operators import authorship as A
 from scholarflow.operators import cleaning as C
 from scholarflow.operators import stats as S
+from scholarflow.sources.files import write_table
 from scholarflow.sources.tables import load_table
 
 PERCENTILES = (0.01, 0.25, 0.5, 0.75, 0.9, 0.99)
@@ -54,8 +56,7 @@ def top_h_index_authors(spark: SparkSession, folder: str, k: int = 10) -> DataFr
 def authorships_with_h_index(spark: SparkSession, folder: str) -> DataFrame:
     """Authorship rows of valid papers joined to their author's h-index.
 
-    Both sides come from one authorship frame, so the repeat removal is planned
-    once and its shuffle output is reused by the metric branch.
+    The metrics are computed from the same authorship rows that they are joined to.
     """
     slim_authors = F.transform("authors", lambda a: F.struct(a["_id"].alias("_id"), a["name"].alias("name")))
     papers = A.valid_papers(publications(spark, folder), keep=("title", "n_citation", slim_authors.alias("authors")))
@@ -65,7 +66,7 @@ def authorships_with_h_index(spark: SparkSession, folder: str) -> DataFrame:
         "_id", "title", "n_citation", "c",
         F.col("_a._id").alias("author_id"), F.col("_a.name").alias("author_name"),
     ).where(F.col("author_id").isNotNull())
-    metrics = A.h_index(rows.select("author_id", "c"), "author_id").select("author_id", "h_index")
+    metrics = A.h_index(rows.select("author_id", "c"), "author_id")
     return A.attach_h_index(rows, metrics).select(
         "_id", "title", "n_citation", "author_id", "author_name", "h_index"
     )
@@ -178,14 +179,7 @@ def publication_type_profile(spark: SparkSession, folder: str) -> DataFrame:
 def publication_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Fact table (one row per paper and author, byline rank) and the author,
     keyword and field-of-study dimensions, written as Parquet; returns the fact."""
-    from scholarflow.config import new_output_dir
-    from scholarflow.sources.files import write_table
-
     out = new_output_dir(spark, "warehouse")
-    tables = A.build_warehouse(publications(spark, folder))
-    write_table(tables["fact"], f"{out}/fact")
-    fact = spark.read.parquet(f"{out}/fact")
-    write_table(A.author_dimension(fact), f"{out}/authors")
-    write_table(A.array_dimension(fact, "keywords", "keyword"), f"{out}/keywords")
-    write_table(A.array_dimension(fact, "fos", "field_of_study"), f"{out}/fields_of_study")
-    return fact
+    for name, table in A.build_warehouse(publications(spark, folder)).items():
+        write_table(table, f"{out}/{name}")
+    return spark.read.parquet(f"{out}/fact")

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 # A JSON string literal (escapes included, matched possessively) or a
 # ``NumberInt(n)`` wrapper. Replacing every match with "$1$2" keeps strings as
-# they are and unwraps the number outside strings.
-_NUMBER_INT = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|NumberInt\((-?[0-9]+)\)'
+# they are and unwraps the number outside strings (JSON numbers have no plus sign).
+_NUMBER_INT = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|NumberInt\(\+?(-?[0-9]+)\)'
 
 CORRUPT_COLUMN = "_corrupt_record"
 

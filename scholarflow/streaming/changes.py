@@ -1,35 +1,30 @@
-"""Keyed tables kept current from a stream of change records, without a table format.
+"""Keyed tables kept current from a stream of change records.
 
-Two tables are maintained:
+A stream adds every new change file to a **change log**: a Parquet table written by
+Structured Streaming's file sink, which records each finished micro-batch. A restart
+or replay therefore adds nothing twice, readers see finished batches only, and a batch
+writes no more than its own changes.
+
+Tables are merged from the log when they are read:
 
 - a **type 2 history** of chosen columns (one validity interval per version), and
 - a **type 1 upsert** of whole records (the last change per key replaces every row
   of that key; nothing is deleted).
 
-Both are written as immutable snapshots: each micro-batch writes a new version
-folder ``v<batch id>`` under the table folder, and a version counts only when all
-its parts carry Spark's ``_SUCCESS`` marker. Readers take the newest complete
-version, so the table is readable between batches. A batch whose version is
-already complete is skipped, so a replay after a restart applies nothing twice;
-the stream's checkpoint makes sure every file is processed. Results do not depend
-on arrival order: late changes are placed by their own timestamps.
-
-Each batch rewrites the current snapshot (single writer). Only keys present in
-the batch are recomputed; the rest is copied.
+Results do not depend on arrival order: late changes are placed by their own
+timestamps. To keep reads short, write the result of ``upsert`` with its ``_applied_*``
+columns as a new base table from time to time: changes that it already holds have no
+effect when they are merged again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scholarflow.operators.lookup import is_small
-from scholarflow.sources.files import write_table
-
 HISTORY_COLUMNS = ("change_id", "_id", "title", "n_citation", "valid_from", "valid_to", "is_current")
 APPLIED = ("_applied_arrived", "_applied_updated", "_applied_change")
 
@@ -50,8 +45,20 @@ def read_change_stream(spark: SparkSession, source_dir: str, schema: T.StructTyp
     )
 
 
-# ---------------------------------------------------------------------------
-# Batch semantics
+def log_changes(spark: SparkSession, source_dir: str, log_dir: str, checkpoint: str,
+                schema: T.StructType, files_per_batch: int = 32) -> DataFrame:
+    """Add every new change file in ``source_dir`` to the change log, stop, and return
+    the whole log; run again later to pick up new files from the checkpoint."""
+    query = (
+        read_change_stream(spark, source_dir, schema, files_per_batch)
+        .writeStream.format("parquet")
+        .option("path", log_dir)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(schema).parquet(log_dir)
 
 
 def distinct_changes(changes: DataFrame, change_id: str = "change_id") -> DataFrame:
@@ -142,19 +149,12 @@ def upsert(target: DataFrame, changes: DataFrame, key: str = "_id",
         *record_cols, *[F.col(o).alias(a) for o, a in zip(order, APPLIED)]
     )
     applied_key = F.struct(*[F.col(a) for a in APPLIED])
-    # Only keys in this batch matter; the (small) batch key set lets the semi join
-    # be broadcast at run time so the whole table is not shuffled for the check.
-    touched = tgt.where(F.col(key).isNotNull()).join(winners.select(key), key, "left_semi")
-    current = touched.groupBy(key).agg(F.max(applied_key).alias("_cur"))
+    applied = tgt.where(F.col(key).isNotNull() & F.col("_applied_change").isNotNull())
+    current = applied.groupBy(key).agg(F.max(applied_key).alias("_cur"))
     incoming = winners.join(current, key, "left").where(
         F.col("_cur").isNull() | (applied_key > F.col("_cur"))
     ).drop("_cur")
-    replaced = incoming.select(key)
-    # Replaced keys come from one batch; when their count is within the lookup bound
-    # they are broadcast, so dropping the replaced rows needs no shuffle of the table.
-    if is_small(replaced):
-        replaced = F.broadcast(replaced)
-    kept = tgt.where(F.col(key).isNotNull()).join(replaced, key, "left_anti")
+    kept = tgt.where(F.col(key).isNotNull()).join(incoming.select(key), key, "left_anti")
     unkeyed = tgt.where(F.col(key).isNull())
     new_unkeyed = (
         changes.where(F.col(key).isNull())
@@ -164,127 +164,6 @@ def upsert(target: DataFrame, changes: DataFrame, key: str = "_id",
     return kept.unionByName(unkeyed).unionByName(incoming).unionByName(new_unkeyed)
 
 
-# ---------------------------------------------------------------------------
-# Versioned snapshots
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def _complete(spark: SparkSession, version_dir: str, parts: Sequence[str]) -> bool:
-    fs, _, jvm = _fs(spark, version_dir)
-    return all(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{version_dir}/{p}/_SUCCESS")) for p in parts)
-
-
-def latest_version(spark: SparkSession, table_dir: str, parts: Sequence[str]) -> str | None:
-    """The newest version folder of ``table_dir`` whose parts are all complete."""
-    fs, root, _ = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return None
-    names = sorted((s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()), reverse=True)
-    for name in names:
-        if name.startswith("v") and _complete(spark, f"{table_dir}/{name}", parts):
-            return f"{table_dir}/{name}"
-    return None
-
-
-def version_dir(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir}/v{batch_id + 1:012d}"
-
-
-def read_current(spark: SparkSession, table_dir: str, part: str, parts: Sequence[str] | None = None) -> DataFrame | None:
-    """The ``part`` table of the newest complete version (None before the first)."""
-    latest = latest_version(spark, table_dir, parts or [part])
-    return None if latest is None else spark.read.parquet(f"{latest}/{part}")
-
-
-# ---------------------------------------------------------------------------
-# Type 2 history from a stream
-
-SCD2_PARTS = ("log", "history")
-
-
-def apply_history_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge one batch of changes into the change log and history snapshots."""
-    out = version_dir(table_dir, batch_id)
-    if _complete(spark, out, SCD2_PARTS):
-        return
-    previous = latest_version(spark, table_dir, SCD2_PARTS)
-    fresh = batch.where(F.col("_id").isNotNull())
-    cached = []
-    if previous is None:
-        log = distinct_changes(fresh)
-        history = scd2_history(log)
-    else:
-        old_log = spark.read.parquet(f"{previous}/log")
-        old_history = spark.read.parquet(f"{previous}/history")
-        added = distinct_changes(fresh).join(old_log.select("change_id"), "change_id", "left_anti")
-        added = added.persist(StorageLevel.MEMORY_AND_DISK)
-        log = old_log.unionByName(added)
-        touched = added.select("_id").distinct()
-        subset = log.join(touched, "_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-        cached = [added, subset]
-        history = old_history.join(touched, "_id", "left_anti").unionByName(
-            scd2_history(subset).select(*HISTORY_COLUMNS)
-        )
-    write_table(log, f"{out}/log")
-    write_table(history.select(*HISTORY_COLUMNS), f"{out}/history")
-    for df in cached:
-        df.unpersist()
-
-
-def run_history_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                       schema: T.StructType, files_per_batch: int = 32) -> None:
-    """Process every change file in ``source_dir`` (JSON lines, declared schema) and
-    stop; run again later to pick up new files from the checkpoint."""
-    stream = read_change_stream(spark, source_dir, schema, files_per_batch)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: apply_history_batch(spark, table_dir, df, bid))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-# ---------------------------------------------------------------------------
-# Type 1 upsert from a stream
-
-UPSERT_PARTS = ("table",)
-
-
-def initial_load(spark: SparkSession, records: DataFrame, table_dir: str) -> None:
-    """Write the first snapshot (version 0) of the keyed table."""
-    out = f"{table_dir}/v{0:012d}"
-    if not _complete(spark, out, UPSERT_PARTS):
-        write_table(records, f"{out}/table")
-
-
-def apply_upsert_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int) -> None:
-    out = version_dir(table_dir, batch_id)
-    if _complete(spark, out, UPSERT_PARTS):
-        return
-    previous = latest_version(spark, table_dir, UPSERT_PARTS)
-    target = spark.read.parquet(f"{previous}/table")
-    write_table(upsert(target, batch), f"{out}/table")
-
-
-def run_upsert_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                      schema: T.StructType, files_per_batch: int = 32) -> None:
-    """Apply every change file in ``source_dir`` to the keyed table and stop."""
-    stream = read_change_stream(spark, source_dir, schema, files_per_batch)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, bid: apply_upsert_batch(spark, table_dir, df, bid))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
 def record_columns(df: DataFrame) -> DataFrame:
     """The table without the bookkeeping columns of applied changes."""
     return df.drop(*APPLIED)
