@@ -7,10 +7,12 @@ value of one more round each). Large texts finish in one round. Texts that agree
 of a band are candidates, and a link is confirmed on the complete shingle sets.
 
 Identical shingle sets are collapsed to one class first. In each band's bucket every class is
-compared with the bucket's smallest class only; after the links found so far are merged into
-components, classes still apart from that smallest one are compared with the rest of their
-bucket if their sketches agree almost as often as the threshold demands. So a large group of
-copies costs a few links per member, and links between different groups are found as well.
+compared with the bucket's center only; after the links found so far are merged into components,
+classes still apart from their center are compared with the rest of their bucket. Either way, two
+classes are compared in full only if their sketches agree almost as often as the threshold
+demands. Centers are the first classes of a few random orders, shared by all buckets. So a large
+group of copies costs a few links per member and is joined by any of several centers, and links
+between different groups are found as well.
 
 A text's words are separated by ASCII white space, with A-Z lower-cased. A text with fewer
 than five words has its whole word sequence as one shingle. Null and empty texts have none and
@@ -36,11 +38,12 @@ SHINGLE_WORDS = 5
 MISS = 1e-6
 MAX_BANDS = 48
 # Bins of a sketch at least; bands use as many of them as they need.
-MIN_BINS = 512
-# Sketches are also compared by this many bits of each bin. A pair at the threshold falls below the
-# demanded agreement with a chance of about 3 in 100,000 (four standard deviations).
-BIN_BITS = 4
+MIN_BINS = 1024
+# Sketches are also compared by one bit of each bin. A pair at the threshold falls below the demanded
+# agreement with a chance of about 3 in 100,000 (this many standard deviations).
 DEVIATIONS = 4
+# Random orders from which buckets take their centers.
+CENTER_ORDERS = 4
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -105,24 +108,20 @@ def digest_of(items: np.ndarray) -> int | None:
 
 
 def short_sketch(values: np.ndarray) -> np.ndarray:
-    """The lowest bits of each bin, packed into 64-bit numbers."""
-    each = 64 // BIN_BITS
-    low = np.zeros(-(-len(values) // each) * each, np.uint64)
-    low[: len(values)] = values & np.uint64(2**BIN_BITS - 1)
-    shifts = (np.arange(each) * BIN_BITS).astype(np.uint64)
-    return np.bitwise_or.reduce(low.reshape(-1, each) << shifts, axis=1).view(np.int64)
+    """The lowest bit of each bin, packed into 64-bit numbers."""
+    low = np.zeros(-(-len(values) // 64) * 64, np.uint8)
+    low[: len(values)] = values & np.uint64(1)
+    return np.packbits(low).view(np.int64)
 
 
 def agreeing(a: str, b: str, bins: int, percent: int) -> Column:
-    """Whether two short sketches agree in as many bins as a pair at the threshold would."""
-    differ = F.lit(0)
-    for k in range(-(-bins * BIN_BITS // 64)):
-        x = F.col(a)[k].bitwiseXOR(F.col(b)[k])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        differ = differ + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
-    same = percent / 100 + (1 - percent / 100) / 2**BIN_BITS
-    return differ <= bins * (1 - same) + DEVIATIONS * math.sqrt(bins * same * (1 - same))
+    """Whether two short sketches agree in as many bins as a pair at the threshold would.
+
+    Bins with different values still have equal bits half of the time.
+    """
+    differ = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(-(-bins // 64))), F.lit(0))
+    unequal = (1 - percent / 100) / 2
+    return differ <= bins * unequal + DEVIATIONS * math.sqrt(bins * unequal * (1 - unequal))
 
 
 def fingerprint(text: Column, rows: int, bands: int) -> Column:
@@ -205,12 +204,21 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         .select("digest", "first_id", "m.*"),
         "classes",
     )
+    bins = max(MIN_BINS, rows * bands)
+    alike = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
+    sketches = classes.select("digest", "n", "bits")
+
     placed = classes.select("digest", "n", F.explode("bands").alias("band"))
-    buckets = placed.groupBy("band").agg(F.min("digest").alias("center"), F.count("*").alias("size")).where("size > 1")
+    turn = F.xxhash64("digest", F.pmod("band", F.lit(CENTER_ORDERS)))
+    buckets = placed.groupBy("band").agg(F.min(F.struct(turn, "digest"))["digest"].alias("center"), F.count("*").alias("size")).where("size > 1")
     members = stored(placed.join(buckets.drop("size"), "band"), "buckets")
-    alike = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
 
-    stars = stored(members.where("digest != center").select(F.col("center").alias("a"), F.col("digest").alias("b")).distinct(), "pairs")
+    stars = members.where("digest != center").select(F.least("center", "digest").alias("a"), F.greatest("center", "digest").alias("b")).distinct()
+    stars = stored(
+        stars.join(sketches.toDF("a", "n_a", "bits_a"), "a").join(sketches.toDF("b", "n_b", "bits_b"), "b")
+        .where(alike(F.col("n_a"), F.col("n_b")) & agreeing("bits_a", "bits_b", bins, percent)).select("a", "b"),
+        "pairs",
+    )
     links = stored(confirmed(stars, classes, docs, percent), "confirmed")
     groups = connected_components(links)
 
@@ -224,7 +232,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     right = grouped.where("digest != center").join(apart.select("band").distinct(), "band", "left_semi").join(sketches, "digest")
     rest = stored(
         left.join(right, "band").where(
-            (F.col("group_a") != F.col("group")) & alike(F.col("n_a"), F.col("n")) & agreeing("bits_a", "bits", max(MIN_BINS, rows * bands), percent)
+            (F.col("group_a") != F.col("group")) & ((F.col("group") == F.col("center_group")) | (F.col("digest_a") < F.col("digest")))
+            & alike(F.col("n_a"), F.col("n")) & agreeing("bits_a", "bits", bins, percent)
             & (F.array_intersect("bands_a", "bands")[0] == F.col("band"))
         )
         .select(F.least("digest_a", "digest").alias("a"), F.greatest("digest_a", "digest").alias("b")).distinct(),
