@@ -1,10 +1,11 @@
 """Find credentials in texts: known formats, plus strings of unusually high entropy.
 
 Known formats are key assignments (``token = ...``), access keys (``AKIA...``) and long
-lower-case hex strings. Other candidates are unbroken runs of key characters. A window slides
-over each one; the Shannon entropy of the window follows from character counts that change by
-one character in and one out per step. Stretches whose windows reach the threshold of their
-character class are reported unless an allow-list pattern matches the candidate.
+lower-case hex strings. Other candidates are unbroken runs of key characters. Words and numbers
+split a run, so paths and slugs fall apart.
+A window slides over what is left; the Shannon entropy of the window follows from character
+counts that change by one character in and one out per step. Stretches whose windows reach the
+threshold of their character class are reported unless an allow-list pattern matches the run.
 
 Texts are scanned whole. A null or empty text has no spans. Offsets count code points, end
 exclusive.
@@ -32,13 +33,30 @@ MIN_ASSIGNED = 8
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX_STRING = re.compile(r"[0-9a-f]{32,}")
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/=_-]{20,}")
-ALL_HEX = re.compile(r"[0-9A-Fa-f]+")
 WINDOW = 20
-# Bits per character that a window must reach. Random strings of the class give about 3.4 and
-# 4.0 in 20 characters; prose, slugs and numbers stay below.
-HEX_BITS = 3.2
-KEY_BITS = 3.85
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+PART = re.compile(r"[A-Za-z0-9]+")
+# Bits per character that a window must reach, by the characters of its stretch. Of random windows
+# of a class, 1 in 100 or fewer stay below.
+CLASSES = (
+    ("entropy_hex", re.compile(r"[0-9a-f]+|[0-9A-F]+"), 2.8),
+    ("entropy_key", re.compile(r"[^A-Z]+|[^a-z]+"), 3.3),
+    ("entropy_key", re.compile(r".+"), 3.6),
+)
+# Letter pairs that make up most of the words of English, German, French and Spanish. Words consist
+# of them for the most part, random letters to a third.
+COMMON_PAIRS = frozenset(
+    """ab ac ad ag ai al am an ap ar as at au ay be bi bl bo br ca ce ch ci ck cl co cr ct cu da de di do du ea ec ed ee ef
+    eg ei el em en ep er es et eu ev ex fa fe ff fi fo fr fu ga ge gh gi gr gu ha he hi ho ht ia ib ic id ie if ig il im in
+    io ir is it iv ke ki la ld le li ll lo ls lt lu ly ma me mi mm mo mp mu na nc nd ne ng ni no ns nt nu nz ob oc od of og oi ol
+    om on oo op or os ot ou ov ow pa pe ph pi pl po pp pr pt pu qu ra rc rd re ri rk rm rn ro rr rs rt ru ry sa sc se sh si so
+    sp ss st su sy ta te th ti to tr ts tt tu tw ty tz ub ue ui ul um un up ur us ut va ve vi wa we wh wi wo ys ze zu""".split()
+)
+# Words of fewer letters do not split a run: keys with separators hold such parts by chance.
+MIN_WORD = 4
+# Short words must also be cased like words.
+SHORT_WORD = 12
+WORD_CASE = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+)(?:[A-Z][a-z]{2,})*")
 
 # Harmless strings that look random: placeholders, alphabets, UUIDs.
 ALLOWED = (
@@ -56,7 +74,7 @@ SPAN_TYPE = pa.list_(
 def high_entropy_stretches(text: str, width: int, bits: float) -> list[tuple[int, int]]:
     """Merged ranges of ``text`` covered by windows of ``width`` characters with at least
     ``bits`` of entropy per character."""
-    weight = [0.0] + [c * math.log2(c) for c in range(1, width + 1)]
+    weight = [0.0] + [c * math.log2(c) for c in range(1, width + 2)]
     counts: dict[str, int] = {}
     total, found = 0.0, []
     for i, char in enumerate(text):
@@ -77,6 +95,36 @@ def high_entropy_stretches(text: str, width: int, bits: float) -> list[tuple[int
     return found
 
 
+def is_word(part: str) -> bool:
+    """Whether ``part`` is a number or reads like words, perhaps with a number before or after."""
+    letters = part.strip("0123456789")
+    if not letters:
+        return True
+    if len(part) > 2 * len(letters) or len(letters) < SHORT_WORD and not WORD_CASE.fullmatch(letters):
+        return False
+    letters = letters.lower()
+    common = sum(letters[i : i + 2] in COMMON_PAIRS for i in range(len(letters) - 1))
+    return 5 * common >= 3 * (len(letters) - 1)
+
+
+def stretches_to_judge(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Ranges of ``text[start:end]`` between words and numbers."""
+    run = text[start:end]
+    ranges, at = [], 0
+    for m in PART.finditer(run):
+        if len(m[0]) >= MIN_WORD and is_word(m[0]):
+            ranges.append((at, m.start()))
+            at = m.end()
+    ranges.append((at, len(run)))
+    found = []
+    for a, b in ranges:
+        a += len(run[a:b]) - len(run[a:b].lstrip("+/=_-")) if text[start + a - 1 : start + a].isalnum() else 0
+        b = a + len(run[a:b].rstrip("+/_-")) if text[start + b : start + b + 1].isalnum() else b
+        if b - a >= WINDOW:
+            found.append((start + a, start + b))
+    return found
+
+
 def scan(text: str, allowed: list[re.Pattern]) -> list[tuple[str, int, int]]:
     """All spans (kind, start, end) of one text, by start and then by kind."""
     spans = []
@@ -90,18 +138,17 @@ def scan(text: str, allowed: list[re.Pattern]) -> list[tuple[str, int, int]]:
     spans += [("hex", m.start(), m.end()) for m in HEX_STRING.finditer(text)]
     known = list(spans)
     for m in CANDIDATE.finditer(text):
-        run = m[0]
-        if run.islower() and run.isalpha() or run.isdigit():
-            continue
         if any(start < m.end() and m.start() < end for _, start, end in known):
             continue
-        if any(pattern.search(run) for pattern in allowed):
+        if any(pattern.search(m[0]) for pattern in allowed):
             continue
-        kind, bits = ("entropy_hex", HEX_BITS) if ALL_HEX.fullmatch(run) else ("entropy_key", KEY_BITS)
-        spans += [
-            (kind, m.start() + start, m.start() + end)
-            for start, end in high_entropy_stretches(run, WINDOW, bits)
-        ]
+        for start, end in stretches_to_judge(text, m.start(), m.end()):
+            run = text[start:end]
+            kind, bits = next((k, b) for k, chars, b in CLASSES if chars.fullmatch(run))
+            spans += [
+                (kind, start + a, start + b)
+                for a, b in high_entropy_stretches(run, WINDOW, bits)
+            ]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
