@@ -1,11 +1,11 @@
 """Find credentials in texts: known formats, plus strings of unusually high entropy.
 
 Known formats are key assignments (``token = ...``), access keys (``AKIA...``) and long
-lower-case hex strings. Other candidates are unbroken runs of key characters. Words and numbers
-split a run, so paths and slugs fall apart.
+lower-case hex strings. Other candidates are unbroken runs of key characters. Words, numbers and
+known formats split a run, so paths and slugs fall apart and a key next to them is still judged.
 A window slides over what is left; the Shannon entropy of the window follows from character
 counts that change by one character in and one out per step. Stretches whose windows reach the
-threshold of their character class are reported unless an allow-list pattern matches the run.
+threshold of their character class are reported unless an allow-list pattern matches them.
 
 Texts are scanned whole. A null or empty text has no spans. Offsets count code points, end
 exclusive.
@@ -107,20 +107,32 @@ def is_word(part: str) -> bool:
     return 5 * common >= 3 * (len(letters) - 1)
 
 
-def stretches_to_judge(text: str, start: int, end: int) -> list[tuple[int, int]]:
-    """Ranges of ``text[start:end]`` between words and numbers."""
+def stretches_to_judge(
+    text: str, start: int, end: int, allowed: list[re.Pattern]
+) -> list[tuple[int, int]]:
+    """Ranges of ``text[start:end]`` between words, numbers and whole parts that are allowed.
+
+    A range goes if an allowed pattern matches within one of its parts.
+    """
     run = text[start:end]
+    parts = [m.span() for m in PART.finditer(run)]
+    starts, ends = {a for a, _ in parts}, {b for _, b in parts}
+    whole, within = [], []
+    for pattern in allowed:
+        for m in pattern.finditer(run):
+            (whole if m.start() in starts and m.end() in ends else within).append(m.span())
+    inside = lambda a, b, spans: any(x < b and a < y for x, y in spans)
     ranges, at = [], 0
-    for m in PART.finditer(run):
-        if len(m[0]) >= MIN_WORD and is_word(m[0]):
-            ranges.append((at, m.start()))
-            at = m.end()
+    for a, b in parts:
+        if inside(a, b, whole) or b - a >= MIN_WORD and is_word(run[a:b]):
+            ranges.append((at, a))
+            at = b
     ranges.append((at, len(run)))
     found = []
     for a, b in ranges:
         a += len(run[a:b]) - len(run[a:b].lstrip("+/=_-")) if text[start + a - 1 : start + a].isalnum() else 0
         b = a + len(run[a:b].rstrip("+/_-")) if text[start + b : start + b + 1].isalnum() else b
-        if b - a >= WINDOW:
+        if b - a >= WINDOW and not inside(a, b, within):
             found.append((start + a, start + b))
     return found
 
@@ -136,19 +148,28 @@ def scan(text: str, allowed: list[re.Pattern]) -> list[tuple[str, int, int]]:
         ]
     spans += [("access", m.start(), m.end()) for m in ACCESS_KEY.finditer(text)]
     spans += [("hex", m.start(), m.end()) for m in HEX_STRING.finditer(text)]
-    known = list(spans)
+    known = sorted((start, end) for _, start, end in spans)
+    next_known = 0
     for m in CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for _, start, end in known):
-            continue
-        if any(pattern.search(m[0]) for pattern in allowed):
-            continue
-        for start, end in stretches_to_judge(text, m.start(), m.end()):
-            run = text[start:end]
-            kind, bits = next((k, b) for k, chars, b in CLASSES if chars.fullmatch(run))
-            spans += [
-                (kind, start + a, start + b)
-                for a, b in high_entropy_stretches(run, WINDOW, bits)
-            ]
+        at, pieces = m.start(), []
+        while next_known < len(known) and known[next_known][1] <= at:
+            next_known += 1
+        for start, end in known[next_known:]:
+            if start >= m.end():
+                break
+            pieces.append((at, start))
+            at = max(at, end)
+        pieces.append((at, m.end()))
+        for piece in pieces:
+            if piece[1] - piece[0] < WINDOW:
+                continue
+            for start, end in stretches_to_judge(text, *piece, allowed):
+                run = text[start:end]
+                kind, bits = next((k, b) for k, chars, b in CLASSES if chars.fullmatch(run))
+                spans += [
+                    (kind, start + a, start + b)
+                    for a, b in high_entropy_stretches(run, WINDOW, bits)
+                ]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
