@@ -183,16 +183,13 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: in
     )
 
 
-def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
+def linked_rows(docs: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, key, n, component, component_id) for every row of ``docs`` (doc_id, text).
 
-    Documents are linked when their shingle sets share at least ``percent`` hundredths of their
-    union. ``component_id`` is the smallest id reachable over links, the document's own
-    included; ``kept`` marks the document of that id. Rows that share an id are kept apart. A
-    null id is never a component's name if a linked row has an id.
+    ``key`` is the hash of id and text. ``component`` is one set digest for all rows that links
+    connect, and null for a text without shingles; ``component_id`` is the smallest id among them.
     """
     rows, bands = banding(percent)
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     prints = stored(
         docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), fingerprint(F.col("text"), rows, bands).alias("f"))
         .select("doc_id", "key", "f.*"),
@@ -245,10 +242,23 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
     named = classes.select("digest", "first_id").join(groups.withColumnRenamed("node", "digest"), "digest")
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(names, "component").select("digest", "component_id")
-    named = classes.select("digest", "first_id").join(named, "digest", "left").select("digest", F.coalesce("component_id", "first_id").alias("component_id"))
-    found = prints.select("doc_id", "n", "digest").join(named, "digest", "left")
-    component = F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    named = named.join(names, "component").select("digest", "component", "component_id")
+    named = classes.select("digest", "first_id").join(named, "digest", "left").select(
+        "digest", F.coalesce("component", "digest").alias("component"), F.coalesce("component_id", "first_id").alias("component_id")
+    )
+    return prints.select("doc_id", "key", "n", "digest").join(named, "digest", "left").drop("digest")
+
+
+def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
+
+    Documents are linked when their shingle sets share at least ``percent`` hundredths of their
+    union. ``component_id`` is the smallest id reachable over links, the document's own
+    included; ``kept`` marks the document of that id. Rows that share an id are kept apart. A
+    null id is never a component's name if a linked row has an id.
+    """
+    found = linked_rows(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), percent)
+    component = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return found.select(
         "doc_id",
         F.col("n").cast("long").alias("n_shingles"),
@@ -260,14 +270,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row of each near-duplicate group of ``docs``: that of the smallest doc_id.
 
-    Of rows that repeat this id, one stays. Rows without an id stay unless they copy or link to a
-    document that has one.
+    A row without an id stays only if no row of its group has one. Different texts that share an
+    id are different documents. Texts without words form no groups; of those with equal id and
+    text one stays.
     """
-    groups = near_duplicate_groups(docs, percent=percent)
-    kept = stored(groups.where("kept or component_id is null").select("doc_id").distinct(), "kept")
-    named = docs.join(kept.where("doc_id is not null"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    nameless = docs.where("doc_id is null").dropDuplicates(["text"])
-    return named if kept.where("doc_id is null").isEmpty() else named.unionByName(nameless)
+    rows = linked_rows(docs.select("doc_id", "text"), percent)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("key")
+    chosen = rows.where("component is not null").groupBy("component").agg(first).select("key")
+    kept = stored(chosen.unionByName(rows.where("component is null").select("key")).distinct(), "kept")
+    marked = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    return marked.join(kept.toDF("_key"), "_key", "left_semi").dropDuplicates(["doc_id", "_key"]).select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

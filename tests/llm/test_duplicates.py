@@ -59,6 +59,18 @@ def test_one_document_of_each_group_stays(spark):
     assert without_near_duplicates(empty).isEmpty()
 
 
+def test_repeated_and_missing_ids_lose_no_text_and_keep_no_copy(spark):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    rows = [
+        (1, text("a")), (5, text("a") + " end"), (5, text("b")), (6, text("b") + " end"), (5, text("c")),
+        (None, text("d")), (None, text("d") + " end"), (None, text("a") + " more"), (None, text("e")), (None, None), (None, None), (7, None), (7, ""),
+    ]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, (r.text or "-")[0]) for r in kept), key=str) == sorted(
+        [(1, "a"), (5, "b"), (5, "c"), (None, "d"), (None, "e"), (None, "-"), (7, "-"), (7, "-")], key=str
+    )
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(0)
     items = rng.integers(0, 2**63, 1300).astype(np.uint64)
