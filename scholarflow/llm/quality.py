@@ -30,6 +30,8 @@ SURE = 0.97
 # One labelled document in so many is kept for calibration.
 CALIBRATION_PART = 4
 FEATURES = 1 << 17
+# Lengths of the word beginnings that count as features.
+BEGINNINGS = (4, 5, 7)
 # Features seen in fewer training documents are ignored.
 MIN_DOCUMENTS = 12
 STEPS = 200
@@ -41,7 +43,10 @@ def hashed(names: Column) -> Column:
 
 
 def text_features() -> Column:
-    """Numbers of the text's distinct words, its share of symbols, and its variety of words."""
+    """Numbers of the text's distinct words and word beginnings, its share of symbols, and its variety of words.
+
+    Beginnings stand for all forms of a word, of which each may be rare.
+    """
     text = F.lower(F.coalesce("text", F.lit("")))
     words = F.split(text, r"[\s.,;:]+")
     symbols = F.length(F.regexp_replace(text, r"[\p{L}\p{N}\s.,;:]+", "")) / F.greatest(F.lit(1), F.length(text))
@@ -52,7 +57,8 @@ def text_features() -> Column:
         level(" variety ", F.size(distinct) / F.size(words), 10),
         level(" variety for length ", F.log2(F.size(distinct)) / F.greatest(F.lit(1.0), F.log2(F.size(words))), 20),
     )
-    return hashed(F.concat(distinct, shape))
+    start = lambda n: F.transform(F.filter(distinct, lambda w: F.length(w) > n), lambda w: F.concat(F.substring(w, 1, n), F.lit(" ")))
+    return hashed(F.concat(distinct, F.array_distinct(F.concat(*map(start, BEGINNINGS))), shape))
 
 
 def page_features() -> Column:
@@ -75,20 +81,27 @@ def probability(odds: np.ndarray) -> np.ndarray:
 
 
 def fitted(lists: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """Weights of a logistic model, by Adam steps over all rows with a small penalty."""
+    """Weights of a logistic model, by Adam steps over all rows with a small penalty.
+
+    Each feature is scaled by the log-ratio of its frequencies in both classes. So the few telling
+    words of a small group, such as one language's insults, are not lost among all others.
+    """
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
     ids, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-    common = np.bincount(ids, minlength=FEATURES + 1) >= MIN_DOCUMENTS
-    common[-1] = True
+    seen = np.bincount(ids, minlength=FEATURES + 1)
+    bad = np.bincount(ids, np.repeat(labels, lengths), FEATURES + 1)
+    ratio = np.log((bad + 1) / (labels.sum() + 2)) - np.log((seen - bad + 1) / (len(labels) - labels.sum() + 2))
+    ratio[seen < MIN_DOCUMENTS] = 0
+    ratio[-1] = 1
     weights, mean, spread = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
     for step in range(1, STEPS + 1):
-        error = probability(summed(weights, lists)) - labels
+        error = probability(summed(weights * ratio, lists)) - labels
         slope = np.bincount(ids, np.repeat(error, lengths), FEATURES + 1)
         slope[-1] = error.sum()
-        slope = (slope / len(labels) + 1e-5 * weights) * common
+        slope = slope * ratio / len(labels) + 1e-5 * weights
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
-        weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
-    return weights
+        weights -= 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-3)
+    return weights * ratio
 
 
 def calibrated(odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
