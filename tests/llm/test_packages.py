@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scholarflow.llm.chat_format import chat_digests, escaped, formatted_chats, turns_of, unescaped
-from scholarflow.llm.mixing import mixed_sources
+from scholarflow.llm.mixing import mixed_documents, mixed_sources
 from scholarflow.llm.web_archives import list_packages, members, page_records, read_archives, write_archives
 
 
@@ -80,3 +80,9 @@ def test_sources_reach_their_budgets(spark):
     assert abs(got["a"] - 1325) <= 1 and abs(got["b"] - 1525) <= 1 and got["c"] == 200
     assert mix.groupBy("doc_id", "epoch").count().where("count > 1").isEmpty()
     assert mixed_sources(docs.limit(0), levels).isEmpty()
+
+
+def test_mixed_documents_carry_their_text(spark, sf001):
+    mix = mixed_documents(spark, sf001)
+    assert mix.columns == ["doc_id", "text", "lang", "source", "n_chars", "epoch"]
+    assert not mix.where("text is not null").isEmpty()
