@@ -6,52 +6,85 @@ words are near if one inserted, deleted or replaced letter turns one into the ot
 Near words are found by partition and enumeration (PartEnum). Seen as a set of numbered letters
 (``banana`` as a1 a2 a3 b1 n1 n2), a word changes by at most two members with one such edit. The members
 are dealt by hash to ``PARTS`` parts, so at most two parts differ, and near words agree on all the
-others. Each word gets one signature for every choice of two parts to leave out. Words that share
-a signature are compared, so none is missed.
+others. One edit also leaves the first two or the last two letters as they are. So each word gets two
+signatures for every choice of two parts to leave out: what is in the others, with either end of the
+word. Words that share a signature are compared, so none is missed.
 
 Null texts have no words. Words of equal frequency rank by their letters.
 """
 
 from __future__ import annotations
 
+import hashlib
 import itertools
-
-from pyspark.sql import Column, DataFrame, functions as F
+import re
+import string
+from collections import Counter
+from collections.abc import Iterator
+from functools import cache, reduce
+from operator import xor
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.functions import pandas_udf
 
 from scholarflow.llm.storage import stored
 
 LETTERS = "A-Za-zÀ-ÿ"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MIN_LENGTH, MIN_COUNT = 5, 3
-PARTS = 8
+PARTS = 6
+# A task passes its counts on when it holds more than this many different runs of letters.
+TASK_WORDS = 1_000_000
 # A near word must be this many times as frequent to be a word's form.
 FORM_RATIO = 2
 
 
-def lower_case(text: Column) -> Column:
-    return F.translate(text, UPPER, LOWER)
-
-
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n) of the words in column ``text``."""
-    runs = F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{MIN_LENGTH},}}"), F.lit(0))
-    words = docs.select(F.explode(runs).alias("run")).groupBy("run").count()
-    return words.groupBy(lower_case(F.col("run")).alias("word")).agg(F.sum("count").alias("n")).where(F.col("n") >= MIN_COUNT)
+    run = re.compile(f"[{LETTERS}]{{{MIN_LENGTH},}}")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["run", "n"])
+        counts = Counter()
+        for text in (t for b in batches for t in b.column(0).to_pylist()):
+            counts.update(run.findall(text or ""))
+            if len(counts) > TASK_WORDS:
+                yield table()
+                counts.clear()
+        yield table()
+
+    # F.lower would also change letters beyond Z.
+    word = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
+    counted = docs.select("text").mapInArrow(count, "run string, n bigint")
+    return counted.groupBy(word.alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
+
+
+@cache
+def hashed(member: tuple) -> int:
+    return int.from_bytes(hashlib.blake2b(repr(member).encode(), digest_size=8).digest(), "big", signed=True)
+
+
+def signatures(words: pd.Series) -> pd.Series:
+    """For each two parts left out, hashes of the numbered letters in all others with either end of the word."""
+    choices = [(a, b, hashed((a, b))) for a, b in itertools.combinations(range(PARTS), 2)]
 
+    def of_word(word: str) -> list[int]:
+        parts, seen = [0] * PARTS, Counter()
+        for letter in word:
+            seen[letter] += 1
+            member = hashed((letter, seen[letter]))
+            parts[member % PARTS] ^= member
+        joint = reduce(xor, parts)
+        ends = hashed(("start", word[:2])), hashed(("end", word[-2:]))
+        return [joint ^ parts[a] ^ parts[b] ^ choice ^ end for a, b, choice in choices for end in ends]
 
-def signatures(word: Column) -> Column:
-    """For each two parts left out, a hash of the numbered letters in all others."""
-    letters = F.array_sort(F.split(word, ""))
-    numbered = F.transform(letters, lambda c, k: F.xxhash64(c, k + 1 - F.array_position(letters, c)))
-    joint = lambda members: F.aggregate(members, F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y))
-    parts = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: joint(F.filter(numbered, lambda m: F.pmod(m, F.lit(PARTS)) == p)))
-    left_out = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in itertools.combinations(range(PARTS), 2)])
-    return F.transform(left_out, lambda x: F.xxhash64(x, joint(parts).bitwiseXOR(F.get(parts, x["a"])).bitwiseXOR(F.get(parts, x["b"]))))
+    return words.map(of_word)
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """(word, near): each word of the one-column table with every word one letter away, both ways round."""
-    signed = stored(words.toDF("word").select("word", F.explode(signatures(F.col("word"))).alias("signature")), "signatures")
+    signed = stored(words.toDF("word").select("word", F.explode(pandas_udf(signatures, "array<bigint>")("word")).alias("signature")), "signatures")
     other = signed.withColumnRenamed("word", "near")
     pairs = signed.join(other, "signature").where((F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
     pairs = pairs.select("word", "near").distinct()
