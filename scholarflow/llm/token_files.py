@@ -119,7 +119,7 @@ def text_encoder(tokenizer: str, words_apart: bool) -> Callable[[list[str | None
         lists = [(t or "").split(" ") for t in texts]
         if len(known) > KNOWN_WORDS:
             known.clear()
-        new = list(set().union(*lists) - known.keys())
+        new = [w for w in set().union(*lists) if w not in known]
         known.update(zip(new, (ids.tobytes() for ids in packed(new)), strict=True))
         coded = [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4") for words in lists]
         for word in new:
