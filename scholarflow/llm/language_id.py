@@ -9,9 +9,9 @@ second-best language marks the answer as unreliable.
 
 from __future__ import annotations
 
-import re
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
@@ -25,7 +25,7 @@ BLOCK_BYTES = 512
 LEVEL = 3
 MIN_MARGIN = 0.01
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 
 def plain(words: list[str]) -> bytes:
