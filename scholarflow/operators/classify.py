@@ -7,6 +7,8 @@ once, so every model of a comparison sees the same rows.
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarflow.operators.cleaning import project
+from scholarflow.operators.lookup import join_lookup
 
 MODEL_COLUMNS = (
     "fl_date", "op_carrier", "origin", "dest", "crs_dep_time", "crs_arr_time",
@@ -190,3 +193,55 @@ def accuracy_expr(label: str = LABEL, prediction: str = "prediction"):
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Batch predictions of a saved-and-reloaded (or fitted) model."""
     return model.transform(df)
+
+
+# Known before departure: single facts and pairs of them whose past cancellation rates predict new cancellations.
+RISK_GROUPS = (
+    ("op_carrier",), ("origin",), ("dest",), ("month",), ("weekday",), ("hour",), ("haul",),
+    ("op_carrier", "month"), ("origin", "month"), ("dest", "month"), ("op_carrier", "origin"), ("origin", "hour"),
+)
+# A group's rate counts like this many flights with the overall rate besides its own.
+PRIOR_FLIGHTS = 100
+FOLDS = 5
+
+
+def schedule_facts(flights: DataFrame) -> DataFrame:
+    """Add month, weekday, departure hour and distance class of prepared flights."""
+    date, time = F.col("fl_date").try_cast("date"), F.col("crs_dep_time").try_cast("double")
+    return flights.withColumns({
+        "month": F.month(date), "weekday": F.weekday(date), "hour": F.floor(time / 100).cast("int"),
+        "haul": F.floor(F.log2(F.greatest(F.lit(1.0), F.col("distance").try_cast("double")))).cast("int"),
+    })
+
+
+def group_rates(facts: DataFrame, label: str = LABEL) -> DataFrame:
+    """(grp, value, fold, n, hits): flights and cancellations per value of each of ``RISK_GROUPS`` and fold.
+
+    ``facts`` has a column ``fold``. The table has as many rows as there are values, not flights.
+    """
+    return functools.reduce(DataFrame.unionByName, [
+        facts.groupBy(F.lit(" ".join(g)).alias("grp"), F.concat_ws("|", *g).alias("value"), "fold")
+        .agg(F.count("*").alias("n"), F.sum((F.col(label) == 1).cast("long")).alias("hits")) for g in RISK_GROUPS
+    ])
+
+
+def with_risk_features(facts: DataFrame, rates: DataFrame, share: float, out_of_fold: bool) -> DataFrame:
+    """Add ``features``: the log-odds of each group's smoothed cancellation rate.
+
+    A training flight gets the rates of the other folds (``out_of_fold``), so that its own outcome
+    is not among its features. Values without flights get the overall ``share``.
+    """
+    rate = (F.col("hits") + PRIOR_FLIGHTS * share) / (F.col("n") + PRIOR_FLIGHTS)
+    odds = F.log(rate / (1 - rate))
+    for k, group in enumerate(RISK_GROUPS):
+        own = rates.where(F.col("grp") == " ".join(group))
+        total = own.groupBy("value").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+        keys = ["value"]
+        if out_of_fold:
+            keys.append("fold")
+            other = own.select("value", "fold", F.col("n").alias("own_n"), F.col("hits").alias("own_hits"))
+            total = total.join(other, "value").select("value", "fold", (F.col("n") - F.col("own_n")).alias("n"), (F.col("hits") - F.col("own_hits")).alias("hits"))
+        facts = join_lookup(facts.withColumn("value", F.concat_ws("|", *group)), total.select(*keys, odds.alias(f"risk{k}")), keys).drop("value")
+    names = [f"risk{k}" for k in range(len(RISK_GROUPS))]
+    filled = facts.fillna(math.log(share / (1 - share)), subset=names)
+    return VectorAssembler(inputCols=names, outputCol="features").transform(filled).drop(*names)

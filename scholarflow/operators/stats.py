@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scholarflow.config import written
+
 
 def row_counts(df: DataFrame, **predicates: Column) -> DataFrame:
     """One row: ``total`` plus one conditional count per named predicate."""
@@ -153,3 +155,16 @@ def rank_by(df: DataFrame, score: str, key: str, k: int, rank_col: str = "rank")
     top = df.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(rank_col), *df.columns)
 
+
+
+def numbered(df: DataFrame, *order: str | Column, into: str = "position") -> DataFrame:
+    """All rows with their place in the given order, from 0, without sorting them in one task.
+
+    The rows are sorted over all tasks; only one count per partition is summed up.
+    """
+    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    placed = written(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    sizes = placed.groupBy(part.alias("_part")).count()
+    before = F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_start"))
+    return placed.withColumn("_part", part).join(starts, "_part").withColumn(into, F.col("_start") + place).drop("_at", "_part", "_start")

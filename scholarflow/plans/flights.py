@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ def cancellation_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select(
         "rows", "cancelled",
         F.when(F.col("rows") - F.col("_zero") > F.col("_zero"), F.lit(1)).otherwise(F.lit(0)).alias("majority_class"),
-        (majority_count / F.col("rows")).alias("majority_share"),
+        F.try_divide(majority_count, F.col("rows")).alias("majority_share"),
     )
 
 
@@ -177,3 +179,34 @@ def flight_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return scored.groupBy(
         F.col("cancelled").alias("label"), F.col("prediction").cast("int").alias("prediction")
     ).agg(F.count(F.lit(1)).alias("count"))
+
+
+def next_year_cancellation_risk(spark: SparkSession, folder: str, parts: int = 10) -> DataFrame:
+    """The latest year's flights in ten equal parts by their risk of cancellation.
+
+    The risk is learned from all earlier years and uses only what is known before departure. The
+    model is saved with the cancellation rates that encode its features.
+    """
+    schema = "tenth int, flights bigint, cancelled bigint, mean_risk double"
+    facts = K.schedule_facts(prepared(spark, folder)).withColumn("year", F.year(F.col("fl_date").try_cast("date")))
+    latest = facts.agg(F.max("year")).first()[0]
+    past = facts.where(F.col("year") < latest).withColumn("fold", F.pmod(F.xxhash64(*K.MODEL_COLUMNS), F.lit(K.FOLDS)))
+    flights, share = past.agg(F.count("*"), F.avg((F.col(K.LABEL) == 1).cast("double"))).first()
+    if not flights:
+        return spark.createDataFrame([], schema)
+    share = min(max(share, 1 / (flights + 2)), 1 - 1 / (flights + 2))
+    out = new_output_dir(spark, "next_year_risk")
+    write_table(K.group_rates(past), f"{out}/rates")
+    rates = spark.read.parquet(f"{out}/rates")
+    known = K.with_risk_features(past, rates, share, out_of_fold=True).select("features", (F.col(K.LABEL) == 1).cast("int").alias("label"))
+    LogisticRegression(regParam=1e-4, maxIter=50).fit(known).write().save(f"{out}/model")
+
+    coming = K.with_risk_features(facts.where(F.col("year") == latest), rates, share, out_of_fold=False)
+    scored = LogisticRegressionModel.load(f"{out}/model").transform(coming)
+    risk = vector_to_array("probability")[1].alias("risk")
+    placed = S.numbered(scored.select(risk, (F.col(K.LABEL) == 1).cast("long").alias("hit"), F.xxhash64(*[c for c in K.MODEL_COLUMNS if c not in (K.LABEL, "cancellation_code")]).alias("tie")), F.desc("risk"), "tie")
+    size, larger = divmod(placed.count(), parts)
+    border = larger * (size + 1)
+    place = F.col("position")
+    tenth = F.when(place < border, F.floor(place / (size + 1))).otherwise(larger + F.floor((place - border) / max(1, size))) + 1
+    return placed.groupBy(tenth.cast("int").alias("tenth")).agg(F.count("*").alias("flights"), F.sum("hit").alias("cancelled"), F.avg("risk").alias("mean_risk"))

@@ -74,3 +74,28 @@ def test_feature_vectors_match_indexes(spark, odd):
                 want.append(offset + i)
             offset += sizes[c] - 1
         assert r["active"] == want and r["width"] == offset
+
+
+def test_next_year_risk(spark, sf001, scratch_dir):
+    rows = FL.prepared(spark, sf001)
+    year = rows.where(F.substring("fl_date", 1, 4) == rows.agg(F.max(F.substring("fl_date", 1, 4))).first()[0])
+    total, cancelled = year.agg(F.count("*"), F.sum("cancelled")).first()
+    tenths = FL.next_year_cancellation_risk(spark, sf001).orderBy("tenth").collect()
+    assert [r.tenth for r in tenths] == list(range(1, 11))
+    assert [r.flights for r in tenths] == [total // 10 + (k < total % 10) for k in range(10)]
+    assert sum(r.cancelled for r in tenths) == cancelled
+    assert [r.mean_risk for r in tenths] == sorted((r.mean_risk for r in tenths), reverse=True)
+    assert tenths[0].cancelled / tenths[0].flights >= 1.3 * cancelled / total
+    # Seven flights of a new carrier after a single earlier year, and that earlier year alone.
+    flights = spark.read.parquet(f"{sf001}/flights.parquet")
+    old = flights.where("fl_date < '2010'")
+    new = old.limit(7).withColumn("op_carrier", F.lit("??")).withColumn("fl_date", F.lit("2011-02-03")).fillna("1.0")
+    old.unionByName(new).write.parquet(f"{scratch_dir}/two/flights.parquet")
+    old.write.parquet(f"{scratch_dir}/one/flights.parquet")
+    assert [r.flights for r in FL.next_year_cancellation_risk(spark, f"{scratch_dir}/two").collect()] == [1] * 7
+    assert FL.next_year_cancellation_risk(spark, f"{scratch_dir}/one").collect() == []
+
+
+def test_baseline_of_an_empty_table(spark, sf001, scratch_dir):
+    spark.read.parquet(f"{sf001}/flights.parquet").limit(0).write.parquet(f"{scratch_dir}/flights.parquet")
+    assert [tuple(r) for r in FL.cancellation_baseline(spark, scratch_dir).collect()] == [(0, 0, 0, None)]
