@@ -49,8 +49,7 @@ REJECT = 0.5
 # Words whose weight a task remembers at most.
 KNOWN_WORDS = 300_000
 
-BREAKS = str.maketrans(".,;:", "    ")
-SYMBOL = re.compile(r"[^\w\s.,;:]|_")
+NO_SYMBOLS = re.compile(r"[\w\s.,;:]+")
 PAGE = ["lang", "source", "n_chars"]
 
 
@@ -64,8 +63,8 @@ def word_features(word: str) -> list[int]:
 
 def distinct_words(text: str) -> tuple[set[str], list[int]]:
     """The words of a text, and feature numbers of its share of symbols and its variety of words."""
-    words = text.lower().translate(BREAKS).split()
-    distinct, symbols = set(words), min(0.3, len(SYMBOL.findall(text)) / max(1, len(text)))
+    words = text.lower().replace(".", " ").replace(",", " ").replace(";", " ").replace(":", " ").split()
+    distinct, symbols = set(words), min(0.3, len(NO_SYMBOLS.sub("", text)) / max(1, len(text)))
     long = np.log2(max(1, len(distinct))) / max(1.0, np.log2(max(1, len(words))))
     shape = f" symbols {int(50 * symbols)}", f" variety {10 * len(distinct) // max(1, len(words))}", f" variety for length {int(20 * long)}"
     return distinct, hashed(shape)
@@ -184,14 +183,15 @@ def log_odds(model: dict[str, np.ndarray]) -> Column:
     """Both views' log-odds that a document is unfit, from its columns text, lang, source and n_chars."""
 
     def text_scorer() -> Callable[[str | None], float]:
-        weights, known = model["text"], {}
+        weights, known = model["text"].tolist(), {}
+        total = lambda features: sum(map(weights.__getitem__, features))
 
         def score(text: str | None) -> float:
             words, shape = distinct_words(text or "")
             if len(known) > KNOWN_WORDS:
                 known.clear()
-            known.update((w, float(weights[word_features(w)].sum())) for w in words if w not in known)
-            return sum(map(known.__getitem__, words)) + float(weights[shape].sum() + weights[-1])
+            known.update((w, total(word_features(w))) for w in words if w not in known)
+            return sum(map(known.__getitem__, words)) + total(shape) + weights[-1]
 
         return score
 
