@@ -44,7 +44,8 @@ BEGINNINGS = (4, 5, 7)
 MIN_DOCUMENTS = 12
 # Features whose log-ratio of frequencies in both classes is closer to zero are ignored.
 MIN_RATIO = 0.3
-STEPS = 150
+# Steps of a first fit, and of one that goes on from an earlier model.
+STEPS, MORE_STEPS = 150, 40
 REJECT = 0.5
 # Words whose weight a task remembers at most.
 KNOWN_WORDS = 300_000
@@ -112,7 +113,7 @@ def probability(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
-def fitted(rows: list[Rows]) -> np.ndarray:
+def fitted(rows: list[Rows], earlier: np.ndarray | None = None) -> np.ndarray:
     """Weights of a logistic model, by Adam steps over all rows with a small penalty.
 
     Each feature is scaled by the log-ratio of its frequencies in both classes. So the few telling
@@ -125,7 +126,9 @@ def fitted(rows: list[Rows]) -> np.ndarray:
     ratio[-1] = 1
     rows = [r.only(ratio != 0) for r in rows]
     weights, mean, spread = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
-    for step in range(1, STEPS + 1):
+    if earlier is not None:
+        np.divide(earlier, ratio, out=weights, where=ratio != 0)
+    for step in range(1, (STEPS if earlier is None else MORE_STEPS) + 1):
         slope = sum(r.spread(r.weights * (probability(r.odds(weights * ratio)) - r.labels)) for r in rows)
         slope = slope * ratio / total + 1e-5 * weights
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
@@ -246,7 +249,7 @@ def co_trained(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray] | No
 
     for _ in range(ROUNDS):
         lent = lent_documents(docs, known, model, {view: scale(view) for view in rows}, float(labels.mean()))
-        model = {view: fitted(rows[view] + lent[view]) for view in rows}
+        model = {view: fitted(rows[view] + lent[view], model[view]) for view in rows}
     return model | {"combined": calibrated(np.column_stack([odds("text"), odds("page")]), labels[held])}
 
 
