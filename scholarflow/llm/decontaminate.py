@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -21,11 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.functions import arrow_udf
 
+from scholarflow.llm.storage import stored
 from scholarflow.sources.tables import load_table
 
 WINDOW = 10
-# The benchmark is broadcast in blocks of about this many characters, one pass over the texts each.
+# The benchmark is sent to the tasks in blocks of about this many characters, one pass over the texts each.
 BLOCK_CHARS = 4_000_000
+# Pairs of a place in a text and an item that matches there that a task holds at a time.
+PAIRS_AT_ONCE = 4_000_000
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 MATCHES = "struct<n_words:int,matches:array<struct<item_id:string,first:int,words:int>>>"
@@ -37,30 +42,32 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class Passages:
-    """The windows of a block of benchmark texts, as numbers that sort like their words."""
+    """The distinct windows of a block of benchmark texts, as numbers that sort like their words."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
         self.window = window
         self.vocabulary: dict[bytes, int] = {}
         self.names = [name for name, _ in items]
-        low, high, item, offset, length, first = [], [], [], [], [], []
+        # Words of each item's windows.
+        self.length = np.zeros(len(items), np.int64)
+        windows, item = [np.zeros((0, window), np.uint32)], [np.zeros(0, np.int64)]
         for k, (_, text) in enumerate(items):
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)]
-            n = min(window, len(ids))
-            for j in range(len(ids) - n + 1 if n else 0):
-                pad = window - n
-                low.append(ids[j : j + n] + [0] * pad)
-                high.append(ids[j : j + n] + [2**32 - 1] * pad)
-                item.append(k)
-                offset.append(j)
-                length.append(n)
-                first.append(ids[j])
-        self.low, self.high = packed(low, window), packed(high, window)
-        self.item, self.offset = np.array(item, np.int64), np.array(offset, np.int64)
-        self.length = np.array(length, np.int64)
+            n = self.length[k] = min(window, len(ids))
+            if n:
+                rows = np.lib.stride_tricks.sliding_window_view(np.array(ids, np.uint32), n)
+                windows.append(np.pad(rows, ((0, 0), (0, window - n))))
+                item.append(np.full(len(rows), k))
+        self.low, number = np.unique(packed(np.concatenate(windows), window), return_inverse=True)
+        words = self.low.view(">u4").reshape(-1, window)
+        self.high = packed(np.where(words > 0, words, 2**32 - 1), window)
+        # Window k occurs in the items self.items[self.bounds[k] : self.bounds[k + 1]].
+        pairs = np.unique(number * max(1, len(items)) + np.concatenate(item))
+        self.items = pairs % max(1, len(items))
+        self.bounds = np.searchsorted(pairs // max(1, len(items)), np.arange(len(self.low) + 1))
         # Words that must follow in the vocabulary for a window to begin with each word.
         self.need = np.full(len(self.vocabulary) + 1, 2**40)
-        np.minimum.at(self.need, np.array(first, np.int64), self.length)
+        np.minimum.at(self.need, words[:, 0].astype(np.int64), (words > 0).sum(axis=1))
 
 
 def packed(rows, window: int) -> np.ndarray:
@@ -97,22 +104,41 @@ def matches_in(texts: list[str | None], passages: Passages) -> tuple[list[int],
     if not len(hit):
         return counts, found
     place = positions[np.arange(len(hit)) - np.repeat(np.cumsum(times) - times - low, times)]
-    item, diagonal = passages.item[hit], place - passages.offset[hit]
-    order = np.lexsort((place, diagonal, item))
-    item, diagonal, place, length = item[order], diagonal[order], place[order], passages.length[hit][order]
-    new = np.ones(len(place), bool)
-    new[1:] = (np.diff(item) != 0) | (np.diff(diagonal) != 0) | (np.diff(place) != 1)
-    begin = np.flatnonzero(new)
-    last = np.append(begin[1:], len(place)) - 1
-    text_of = np.searchsorted(starts, place[begin], "right") - 1
-    for t, k, p, n in zip(
-        text_of.tolist(), item[begin].tolist(), place[begin].tolist(),
-        (place[last] - place[begin] + length[last]).tolist(), strict=True,
-    ):
+    item, first, last = runs_by_item(hit, place, passages)
+    text_of = np.searchsorted(starts, first, "right") - 1
+    words = last - first + passages.length[item]
+    for t, k, p, n in zip(text_of.tolist(), item.tolist(), first.tolist(), words.tolist(), strict=True):
         found[t].append((passages.names[k], p - starts[t], n))
     return counts, found
 
 
+def runs_by_item(hit: np.ndarray, place: np.ndarray, passages: Passages) -> tuple[np.ndarray, ...]:
+    """Item, first and last place of each run of neighboring places where windows of the item begin.
+
+    Windows are paired with their items for a bounded number of pairs at a time.
+    """
+    order = np.argsort(place, kind="stable")
+    hit, place = hit[order], place[order]
+    size = passages.bounds[hit + 1] - passages.bounds[hit]
+    slices = np.flatnonzero(np.diff((np.cumsum(size) - 1) // PAIRS_AT_ONCE, prepend=-1))
+    runs = []
+    for begin, end in zip(slices, [*slices[1:], len(hit)], strict=True):
+        n = size[begin:end]
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        item = passages.items[np.repeat(passages.bounds[hit[begin:end]], n) + within]
+        at = np.repeat(place[begin:end], n)
+        runs.append(joined_runs(item, at, at))
+    return joined_runs(*map(np.concatenate, zip(*runs, strict=True)))
+
+
+def joined_runs(item: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of the same item that follow each other without a gap, as one."""
+    order = np.lexsort((first, item))
+    item, first, last = item[order], first[order], last[order]
+    begin = np.flatnonzero(np.append(True, (np.diff(item) != 0) | (first[1:] != last[:-1] + 1)))
+    return item[begin], first[begin], last[np.append(begin[1:], len(item)) - 1]
+
+
 def overlap_with(text: Column, passages: Passages) -> Column:
     """Word count of ``text`` and its longest verbatim matches with ``passages``."""
 
@@ -126,31 +152,50 @@ def overlap_with(text: Column, passages: Passages) -> Column:
     return search(text)
 
 
-def passage_blocks(benchmark: DataFrame, item_id: str, text: str, window: int) -> list[Passages]:
-    """The benchmark in blocks of bounded size; each block is read and indexed by itself."""
+def passage_blocks(
+    benchmark: DataFrame, item_id: str, text: str, window: int, block_chars: int
+) -> tuple[int, Iterator[Passages]]:
+    """The number of blocks, and the blocks one after the other; each is read when its turn comes."""
     size = benchmark.agg(F.sum(F.length(text))).first()[0] or 0
-    blocks = math.ceil(size / BLOCK_CHARS)
+    blocks = max(1, math.ceil(size / block_chars))
     items = benchmark.select(F.col(item_id).cast("string"), F.col(text)).toDF("item", "text")
-    part = F.pmod(F.xxhash64("item", "text"), F.lit(max(1, blocks)))
-    return [Passages([tuple(r) for r in items.where(part == k).collect()], window) for k in range(blocks)]
+    part = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
+    return blocks, (Passages([tuple(r) for r in items.where(part == k).collect()], window) for k in range(blocks))
 
 
 def with_overlap(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
-    item_text: str = "text", window: int = WINDOW, into: str = "overlap",
+    item_text: str = "text", window: int = WINDOW, into: str = "overlap", block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """Add column ``into``: (n_words, n_hit, matches) of each document against the benchmark.
 
-    ``matches`` lists (item_id, first, words) with word positions in the document; ``n_hit``
-    counts the words inside any match. Rows are kept as they are, repeated ones included. An
-    empty benchmark gives no matches.
+    ``matches`` lists (item_id, first, words) with word positions in the document: the longest
+    runs of words of which every window occurs in the item. ``n_hit`` counts the words inside
+    any match. Rows are kept as they are, repeated ones included. An empty benchmark gives no
+    matches.
+
+    The driver and the tasks hold one block of the benchmark at a time. With several blocks the
+    matches of each are stored and brought back to their rows at the end.
     """
-    blocks = passage_blocks(benchmark, item_id, item_text, window) or [Passages([], window)]
-    names = [f"{into}_{k}" for k in range(len(blocks))]
     columns = [c for c in docs.columns if c != into]
-    for name, block in zip(names, blocks, strict=True):
-        docs = docs.withColumn(name, overlap_with(F.col(text), block))
-    matches = F.array_sort(F.concat(*[F.col(n)["matches"] for n in names])) if len(names) > 1 else F.col(names[0])["matches"]
+    count, blocks = passage_blocks(benchmark, item_id, item_text, window, block_chars)
+    found, row = f"{into}_found", f"{into}_row"
+    if count == 1:
+        docs = docs.withColumn(found, overlap_with(F.col(text), next(blocks)))
+    else:
+        docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
+        parts = [
+            stored(docs.select(row, overlap_with(F.col(text), block).alias(found)), "benchmark-matches")
+            for block in blocks
+        ]
+        by_row = reduce(DataFrame.union, parts).groupBy(row).agg(
+            F.struct(
+                F.max(f"{found}.n_words").alias("n_words"),
+                F.array_sort(F.flatten(F.collect_list(f"{found}.matches"))).alias("matches"),
+            ).alias(found)
+        )
+        docs = docs.join(by_row, row)
+    matches = F.col(found)["matches"]
     by_place = F.array_sort(
         F.transform(matches, lambda m: F.struct(m["first"].alias("first"), (m["first"] + m["words"]).alias("end")))
     )
@@ -166,7 +211,7 @@ def with_overlap(
     return docs.select(
         *columns,
         F.struct(
-            F.col(names[0])["n_words"].alias("n_words"), covered.alias("n_hit"), matches.alias("matches")
+            F.col(found)["n_words"].alias("n_words"), covered.alias("n_hit"), matches.alias("matches")
         ).alias(into),
     )
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -107,6 +109,30 @@ def is_word(part: str) -> bool:
     return 5 * common >= 3 * (len(letters) - 1)
 
 
+class Ranges:
+    """Answers whether a range overlaps any of the given ones, however many there are."""
+
+    def __init__(self, spans: list[tuple[int, int]]):
+        spans = sorted(spans)
+        self.starts = [start for start, _ in spans]
+        self.reach = list(accumulate((end for _, end in spans), max))
+
+    def overlap(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.reach[before - 1] > start
+
+
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same places as ranges that neither overlap nor touch, in order."""
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if found and start <= found[-1][1]:
+            found[-1] = (found[-1][0], max(end, found[-1][1]))
+        else:
+            found.append((start, end))
+    return found
+
+
 def stretches_to_judge(
     text: str, start: int, end: int, allowed: list[re.Pattern]
 ) -> list[tuple[int, int]]:
@@ -121,10 +147,10 @@ def stretches_to_judge(
     for pattern in allowed:
         for m in pattern.finditer(run):
             (whole if m.start() in starts and m.end() in ends else within).append(m.span())
-    inside = lambda a, b, spans: any(x < b and a < y for x, y in spans)
+    whole, within = Ranges(whole), Ranges(within)
     ranges, at = [], 0
     for a, b in parts:
-        if inside(a, b, whole) or b - a >= MIN_WORD and is_word(run[a:b]):
+        if whole.overlap(a, b) or b - a >= MIN_WORD and is_word(run[a:b]):
             ranges.append((at, a))
             at = b
     ranges.append((at, len(run)))
@@ -132,7 +158,7 @@ def stretches_to_judge(
     for a, b in ranges:
         a += len(run[a:b]) - len(run[a:b].lstrip("+/=_-")) if text[start + a - 1 : start + a].isalnum() else 0
         b = a + len(run[a:b].rstrip("+/_-")) if text[start + b : start + b + 1].isalnum() else b
-        if b - a >= WINDOW and not inside(a, b, within):
+        if b - a >= WINDOW and not within.overlap(a, b):
             found.append((start + a, start + b))
     return found
 
@@ -148,17 +174,19 @@ def scan(text: str, allowed: list[re.Pattern]) -> list[tuple[str, int, int]]:
         ]
     spans += [("access", m.start(), m.end()) for m in ACCESS_KEY.finditer(text)]
     spans += [("hex", m.start(), m.end()) for m in HEX_STRING.finditer(text)]
-    known = sorted((start, end) for _, start, end in spans)
+    known = merged([(start, end) for _, start, end in spans])
     next_known = 0
     for m in CANDIDATE.finditer(text):
         at, pieces = m.start(), []
         while next_known < len(known) and known[next_known][1] <= at:
             next_known += 1
-        for start, end in known[next_known:]:
-            if start >= m.end():
-                break
+        while next_known < len(known) and known[next_known][0] < m.end():
+            start, end = known[next_known]
             pieces.append((at, start))
-            at = max(at, end)
+            at = end
+            if end > m.end():
+                break
+            next_known += 1
         pieces.append((at, m.end()))
         for piece in pieces:
             if piece[1] - piece[0] < WINDOW:
