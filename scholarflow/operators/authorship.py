@@ -89,16 +89,20 @@ def h_index(authorships: DataFrame, key: str = "author_id", citations: str = "c"
 
     Keys none of whose authorships has a known (non-NULL) count give no row.
     """
-    per_count = authorships.groupBy(key, citations).agg(F.count(F.lit(1)).alias("_n"))
+    return h_index_of_counts(authorships.groupBy(key, citations).agg(F.count(F.lit(1)).alias("_n")), key, citations, "_n")
+
+
+def h_index_of_counts(per_count: DataFrame, key: str = "author_id", citations: str = "c", times: str = "n") -> DataFrame:
+    """``h_index`` from one row per key and citation count, with the number of such authorships."""
     running = Window.partitionBy(key).orderBy(F.col(citations).desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    with_ge = per_count.withColumn("_ge", F.sum("_n").over(running))
+    with_ge = per_count.withColumn("_ge", F.sum(times).over(running))
     return (
         with_ge.groupBy(key)
         .agg(
-            F.sum("_n").alias("papers"),
-            F.sum(F.when(F.col(citations).isNotNull(), F.col("_n"))).alias("_known"),
+            F.sum(times).alias("papers"),
+            F.sum(F.when(F.col(citations).isNotNull(), F.col(times))).alias("_known"),
             F.max(F.when(F.col(citations).isNotNull(), F.least(F.col(citations), F.col("_ge")))).alias("_h"),
         )
         .where(F.col("_known") > 0)

@@ -1,20 +1,18 @@
-"""Keyed tables kept current from a stream of change records.
+"""Change records read from a stream, and what they make of a keyed table.
 
 A stream adds every new change file to a **change log**: a Parquet table written by
 Structured Streaming's file sink, which records each finished micro-batch. A restart
-or replay therefore adds nothing twice, readers see finished batches only, and a batch
-writes no more than its own changes.
+or replay therefore adds nothing twice. The log is split by run, so each run's changes
+can be merged into stored tables (``streaming.snapshots``) without reading earlier ones.
 
-Tables are merged from the log when they are read:
+Two kinds of table follow from changes:
 
 - a **type 2 history** of chosen columns (one validity interval per version), and
 - a **type 1 upsert** of whole records (the last change per key replaces every row
   of that key; nothing is deleted).
 
 Results do not depend on arrival order: late changes are placed by their own
-timestamps. To keep reads short, write the result of ``upsert`` with its ``_applied_*``
-columns as a new base table from time to time: changes that it already holds have no
-effect when they are merged again.
+timestamps, and changes that a table already holds have no effect when merged again.
 """
 
 from __future__ import annotations
@@ -46,19 +44,25 @@ def read_change_stream(spark: SparkSession, source_dir: str, schema: T.StructTyp
 
 
 def log_changes(spark: SparkSession, source_dir: str, log_dir: str, checkpoint: str,
-                schema: T.StructType, files_per_batch: int = 32) -> DataFrame:
-    """Add every new change file in ``source_dir`` to the change log, stop, and return
-    the whole log; run again later to pick up new files from the checkpoint."""
+                schema: T.StructType, run: int, files_per_batch: int = 32) -> DataFrame:
+    """Add every new change file in ``source_dir`` to the change log as part of ``run``,
+    stop, and return the changes of that run.
+
+    A run that was cut off is resumed by calling it again with the same number.
+    """
     query = (
         read_change_stream(spark, source_dir, schema, files_per_batch)
+        .withColumn("_run", F.lit(run))
         .writeStream.format("parquet")
+        .partitionBy("_run")
         .option("path", log_dir)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(schema).parquet(log_dir)
+    logged = T.StructType([*schema.fields, T.StructField("_run", T.IntegerType())])
+    return spark.read.schema(logged).parquet(log_dir).where(F.col("_run") == run).drop("_run")
 
 
 def distinct_changes(changes: DataFrame, change_id: str = "change_id") -> DataFrame:
@@ -105,21 +109,30 @@ def with_neighbors(df: DataFrame, key: str, order: Sequence[str], cols: Sequence
 
 
 def scd2_history(changes: DataFrame, key: str = "_id", ts: str = "updated_at", tiebreak: str = "change_id",
-                 tracked: Sequence[str] = ("title", "n_citation")) -> DataFrame:
+                 tracked: Sequence[str] = ("title", "n_citation"), keep_unchanged: bool = False) -> DataFrame:
     """Type 2 history: per key, changes ordered by (``ts``, ``tiebreak``); a change
     equal in every tracked column (NULL equal to NULL) to the one before it is
     dropped; each remaining change is valid from its ``ts`` until the next version's.
+
+    ``keep_unchanged`` returns the dropped changes as well, with ``is_current`` NULL. A
+    stored history needs them: a late change may come between two equal ones.
     """
     rows = distinct_changes(changes.where(F.col(key).isNotNull()), tiebreak).select(tiebreak, key, ts, *tracked)
     marked = with_neighbors(rows, key, (ts, tiebreak), tracked)
     same = F.lit(True)
     for c in tracked:
         same = same & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
-    versions = marked.where(F.col("_is_first") | ~same).select(tiebreak, key, ts, *tracked)
+    is_version = F.col("_is_first") | ~same
+    versions = marked.where(is_version).select(tiebreak, key, ts, *tracked)
     closed = with_neighbors(versions, key, (ts, tiebreak), (ts,))
-    return closed.select(
+    history = closed.select(
         tiebreak, key, *tracked, F.col(ts).alias("valid_from"), F.col(f"_next_{ts}").alias("valid_to")
     ).withColumn("is_current", F.col("valid_to").isNull())
+    if not keep_unchanged:
+        return history
+    return history.union(marked.where(~is_version).select(
+        tiebreak, key, *tracked, F.col(ts), F.lit(None).cast("timestamp"), F.lit(None).cast("boolean")
+    ))
 
 
 def last_changes(changes: DataFrame, key: str = "_id",
@@ -130,6 +143,14 @@ def last_changes(changes: DataFrame, key: str = "_id",
     return rows.groupBy(key).agg(best.alias("_b")).select("_b._row.*")
 
 
+def with_applied(target: DataFrame) -> DataFrame:
+    """The table with the ``_applied_*`` columns, NULL where it has none yet."""
+    missing = [c for c in APPLIED if c not in target.columns]
+    return target.select("*", *[
+        F.lit(None).cast("long" if c == "_applied_change" else "timestamp").alias(c) for c in missing
+    ])
+
+
 def upsert(target: DataFrame, changes: DataFrame, key: str = "_id",
            order: Sequence[str] = ("arrived_at", "updated_at", "change_id")) -> DataFrame:
     """Type 1 upsert of record columns (``target``'s columns).
@@ -140,10 +161,7 @@ def upsert(target: DataFrame, changes: DataFrame, key: str = "_id",
     id. Nothing is deleted.
     """
     record_cols = [c for c in target.columns if c not in APPLIED]
-    tgt = target
-    for c in APPLIED:
-        if c not in tgt.columns:
-            tgt = tgt.withColumn(c, F.lit(None).cast(T.LongType() if c == "_applied_change" else T.TimestampType()))
+    tgt = with_applied(target)
     changes = distinct_changes(changes)
     winners = last_changes(changes, key, order).select(
         *record_cols, *[F.col(o).alias(a) for o, a in zip(order, APPLIED)]

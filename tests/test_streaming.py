@@ -8,7 +8,14 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from scholarflow.plans.changes import h_index_of, history_from_stream, upserted_from_stream
+from scholarflow.plans.changes import (
+    h_index_from_stream,
+    h_index_of,
+    history_from_stream,
+    history_table,
+    update_publications,
+    upserted_from_stream,
+)
 from scholarflow.streaming import changes as CH
 from scholarflow.streaming.changes import TIMESTAMP_FORMAT
 from tests.oracle import rows_of_spark
@@ -47,6 +54,50 @@ def test_upsert_stream_restart_equals_batch(spark, sf001, scratch_dir):
     assert rows_of_spark(h_index_of(current)) == rows_of_spark(h_index_of(want))
 
 
+def test_author_metrics_equal_a_recount_after_every_run(spark, sf001, scratch_dir):
+    changes = spark.read.parquet(f"{sf001}/publication_changes.parquet")
+    pubs = spark.read.parquet(f"{sf001}/publications.parquet")
+    src, out = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "metrics")
+    seen = []
+    for months in (["2023-03", "2023-06"], ["2023-01", "2023-02"], ["2023-04", "2023-05", "2023-07"]):
+        _write_days(changes, src, months)
+        seen += months
+        if "2023-01" in months:
+            # A run that ended before the authors were counted.
+            update_publications(spark, pubs, src, out)
+        got = h_index_from_stream(spark, pubs, src, out)
+        arrived = changes.where(F.date_format("arrived_at", "yyyy-MM").isin(seen))
+        assert rows_of_spark(got) == rows_of_spark(h_index_of(CH.record_columns(CH.upsert(pubs, arrived))))
+
+
+def test_a_run_rewrites_only_the_parts_it_touches(spark, sf001, scratch_dir):
+    changes = spark.read.parquet(f"{sf001}/publication_changes.parquet").where("_id is not null")
+    src, out = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "history")
+    changes.write.option("timestampFormat", TIMESTAMP_FORMAT).json(f"{src}/all")
+    before = rows_of_spark(history_from_stream(spark, src, out, parts=5))
+    table = history_table(spark, out)
+    assert table.parts == 5 and table.version() == 1
+    # One change once more, and a newer one of the same paper.
+    one = changes.orderBy("change_id").limit(1)
+    newer = one.withColumns({"change_id": F.lit(10**12), "title": F.lit("a new title"), "updated_at": F.lit("2030-01-01").cast("timestamp")})
+    one.union(newer).write.option("timestampFormat", TIMESTAMP_FORMAT).json(f"{src}/more")
+    after = history_from_stream(spark, src, out)
+    assert rows_of_spark(after) == rows_of_spark(CH.scd2_history(changes.union(newer)).select(*CH.HISTORY_COLUMNS))
+    assert table.version() == 2 and len(table.changed_parts(1, 2)) == 1
+    assert rows_of_spark(table.read(version=1).where("is_current is not null")) == before
+    history_from_stream(spark, src, out)
+    assert table.version() == 2
+
+
+def test_streams_without_rows(spark, sf001, scratch_dir):
+    pubs = spark.read.parquet(f"{sf001}/publications.parquet").limit(0)
+    src = os.path.join(scratch_dir, "incoming")
+    os.makedirs(src)
+    for run in ("first", "second"):
+        assert history_from_stream(spark, src, f"{scratch_dir}/history").isEmpty(), run
+        assert h_index_from_stream(spark, pubs, src, f"{scratch_dir}/metrics").isEmpty(), run
+
+
 def test_history_of_a_hot_key_spread_over_segments(spark):
     import datetime as dt
     import random
