@@ -77,22 +77,6 @@ def unwrap_number_int(text: Column) -> Column:
     return F.regexp_replace(text, _NUMBER_INT, "$1$2")
 
 
-def read_dump_text(spark: SparkSession, path: str, record_end: str = "\n}") -> DataFrame:
-    """Split a pretty-printed JSON array dump into one text row per record.
-
-    Records are assumed to close with a brace in column 0 (``record_end``); the
-    file is split by Spark's line reader, so a large dump is read by many tasks.
-    The leading ``[`` or ``,`` is stripped and the closing brace restored.
-    """
-    raw = spark.read.option("lineSep", record_end).text(path)
-    body = F.regexp_replace(F.col("value"), r"^\s*[\[,]?\s*", "")
-    return (
-        raw.select(body.alias("body"))
-        .where(~F.col("body").rlike(r"^\s*\]?\s*$"))
-        .select(F.concat(F.col("body"), F.lit("}")).alias("body"))
-    )
-
-
 def ingest_dump(records: DataFrame, schema: T.StructType, body: str = "body") -> DataFrame:
     """Parse raw dump records (one JSON object per row) into typed rows.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.plans import publications as P
 from scholarflow.sources import files as IO
+from scholarflow.sources.json_arrays import read_json_array
 from scholarflow.sources.schemas import PUBLICATION_SCHEMA
 
 
@@ -75,7 +76,7 @@ def test_dump_ingest_unwraps_numbers_outside_strings(spark, scratch_dir):
     path = os.path.join(scratch_dir, "dump.json")
     with open(path, "w") as f:
         f.write(dump)
-    records = IO.read_dump_text(spark, path)
+    records = read_json_array(spark, path)
     rows = {r["_id"]: r for r in IO.ingest_dump(records, PUBLICATION_SCHEMA).collect() if r["_id"]}
     assert rows["a1"]["title"] == "x (y) NumberInt(1)" and rows["a1"]["year"] == "2001"
     assert rows["a3"]["venue"]["type"] == 3 and rows["a3"]["n_citation"] == "12"
