@@ -39,6 +39,11 @@ def publication_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def in_few_files(log: DataFrame) -> DataFrame:
+    """Logged changes stored once more: the log has many small files, and a merge reads them several times."""
+    return written(log.hint("rebalance"), "changes")
+
+
 def history_table(spark: SparkSession, out: str, parts: int = PARTS) -> SnapshotTable:
     """The stored history below ``out``. Rows with ``is_current`` NULL are changes that made no version."""
     return SnapshotTable(spark, f"{out}/history", HISTORY_SCHEMA, F.col("_id"), parts)
@@ -53,12 +58,13 @@ def history_from_stream(spark: SparkSession, source_dir: str, out: str | None =
     run = (table.version() or 0) + 1
     log = CH.log_changes(spark, source_dir, f"{out}/log", f"{out}/checkpoint", CHANGE_SCHEMA, run, files_per_batch)
 
+    columns = ["change_id", "_id", "title", "n_citation", "updated_at"]
+
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        columns = ["change_id", "_id", "title", "n_citation", "updated_at"]
         known = stored.withColumnRenamed("valid_from", "updated_at").select(columns)
-        return CH.scd2_history(known.union(changes.select(columns)), keep_unchanged=True)
+        return CH.scd2_history(known.union(changes), keep_unchanged=True)
 
-    table.merge(run, log.where("_id is not null"), combine)
+    table.merge(run, in_few_files(log.where("_id is not null").select(columns)), combine)
     return table.read().where("is_current is not null")
 
 
@@ -73,7 +79,7 @@ def update_publications(spark: SparkSession, records: DataFrame, source_dir: str
         table.merge(0, start, lambda _, loaded: loaded)
     run = (table.version() or 0) + 1
     log = CH.log_changes(spark, source_dir, f"{out}/log", f"{out}/checkpoint", CHANGE_SCHEMA, run, files_per_batch)
-    table.merge(run, log, CH.upsert)
+    table.merge(run, in_few_files(log), CH.upsert)
     return table
 
 

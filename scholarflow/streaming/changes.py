@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scholarflow.config import written
+
 HISTORY_COLUMNS = ("change_id", "_id", "title", "n_citation", "valid_from", "valid_to", "is_current")
 APPLIED = ("_applied_arrived", "_applied_updated", "_applied_change")
 
@@ -122,6 +124,8 @@ def scd2_history(changes: DataFrame, key: str = "_id", ts: str = "updated_at", t
     same = F.lit(True)
     for c in tracked:
         same = same & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+    if keep_unchanged:
+        marked = written(marked, "marked-changes")
     is_version = F.col("_is_first") | ~same
     versions = marked.where(is_version).select(tiebreak, key, ts, *tracked)
     closed = with_neighbors(versions, key, (ts, tiebreak), (ts,))
