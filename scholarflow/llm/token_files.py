@@ -3,7 +3,8 @@
 Documents are dealt out in ascending order of their ids, and each task writes one file after the
 other. A record is framed like those of common training loaders: the length of its data as a
 64-bit number, a masked CRC-32C of that length, the data, and a masked CRC-32C of the data. The
-data are the document's token ids, each a little-endian 32-bit number, with an end id last.
+data are the document's token ids, each a little-endian 32-bit number, with an end id last. Ids of
+small vocabularies can be stored in 16 bits each, filled up with a zero to a multiple of four bytes.
 
 ``<folder>/offsets`` lists every record with its place, so a loader can fetch documents in any
 order, or any stretch of the whole id sequence. Only files of completed tasks are listed; what a
@@ -104,15 +105,33 @@ def framed(records: list[np.ndarray]) -> list[bytes]:
     ]
 
 
+def packed(ids: np.ndarray, id_bytes: int) -> np.ndarray:
+    """Token ids as stored: 32-bit numbers that hold one id or two."""
+    if id_bytes == 4:
+        return ids
+    return np.pad(ids, (0, len(ids) % 2)).astype("<u2").view("<u4")
+
+
+def stored_words(record: dict) -> int:
+    """How many 32-bit numbers the ids of a record take."""
+    return -(-record["n_tokens"] * record["id_bytes"] // 4)
+
+
+def largest_id(tokenizer: str) -> int:
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_str(tokenizer).get_vocab(with_added_tokens=True).values())
+
+
 def text_encoder(tokenizer: str, words_apart: bool) -> Callable[[list[str | None]], list[np.ndarray]]:
     """A function from texts to their token ids, for a tokenizer given as JSON."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks of an executor already use its cores
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
-    packed = lambda texts: [np.array(e.ids, dtype="<u4") for e in model.encode_batch(texts, add_special_tokens=False)]
+    encoded = lambda texts: [np.array(e.ids, dtype="<u4") for e in model.encode_batch(texts, add_special_tokens=False)]
     if not words_apart:
-        return lambda texts: packed([t or "" for t in texts])
+        return lambda texts: encoded([t or "" for t in texts])
     known: dict[str, bytes] = {}
 
     def encode(texts: list[str | None]) -> list[np.ndarray]:
@@ -120,7 +139,7 @@ def text_encoder(tokenizer: str, words_apart: bool) -> Callable[[list[str | None
         if len(known) > KNOWN_WORDS:
             known.clear()
         new = [w for w in set().union(*lists) if w not in known]
-        known.update(zip(new, (ids.tobytes() for ids in packed(new)), strict=True))
+        known.update(zip(new, (ids.tobytes() for ids in encoded(new)), strict=True))
         coded = [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4") for words in lists]
         for word in new:
             if len(word) > KNOWN_LENGTH:
@@ -131,13 +150,15 @@ def text_encoder(tokenizer: str, words_apart: bool) -> Callable[[list[str | None
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, words_apart: bool = False, end_id: int = END_ID,
-                      file_bytes: int = FILE_BYTES) -> DataFrame:
+                      file_bytes: int = FILE_BYTES, id_bytes: int = 4) -> DataFrame:
     """Write the documents (doc_id, text) into the new folder ``folder``; returns ``token_index`` of it.
 
     ``tokenizer`` is the JSON of a tokenizer of the tokenizers library. Set ``words_apart`` if it
     drops spaces and splits at every one: then each distinct word is encoded once per task, with
-    the same result.
+    the same result. With 2 as ``id_bytes`` the files take half the space; all ids must be below 65,536.
     """
+    if id_bytes not in (2, 4) or max(end_id, largest_id(tokenizer)) >= 1 << 8 * id_bytes:
+        raise ValueError(f"the token ids don't fit in {id_bytes} bytes")
     system, place = opened(folder)
     system.create_dir(f"{place}/data", recursive=True)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
@@ -155,7 +176,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, words_apart:
             with system.open_output_stream(f"{place}/{name}") as out:
                 while piece is not None and at < file_bytes:
                     ids = [np.append(r, np.uint32(end_id)) for r in encode(piece.column("text").to_pylist())]
-                    records = framed(ids)
+                    records = framed([packed(r, id_bytes) for r in ids])
                     out.write(b"".join(records))
                     sizes, counts = np.array([len(r) for r in records]), np.array([len(r) for r in ids])
                     yield pa.RecordBatch.from_pydict({
@@ -166,18 +187,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, words_apart:
                         "at": pa.array(at + np.cumsum(sizes) - sizes, pa.int64()),
                         "before": pa.array(before + np.cumsum(counts) - counts, pa.int64()),
                         "n_tokens": pa.array(counts, pa.int64()),
+                        "id_bytes": pa.array([id_bytes] * len(ids), pa.int32()),
                     })
                     at, before = at + int(sizes.sum()), before + int(counts.sum())
                     piece = next(pieces, None)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    columns = f"doc_id {kind}, part int, number int, file string, at bigint, before bigint, n_tokens bigint"
+    columns = f"doc_id {kind}, part int, number int, file string, at bigint, before bigint, n_tokens bigint, id_bytes int"
     ordered.mapInArrow(write, columns).write.parquet(f"{folder}/offsets")
     return token_index(docs.sparkSession, folder)
 
 
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
-    """(doc_id, file, at, start, n_tokens) of every record below ``folder``.
+    """(doc_id, file, at, start, n_tokens, id_bytes) of every record below ``folder``.
 
     ``at`` is its place in the file, and ``start`` the number of ids in all documents before it.
     """
@@ -187,7 +209,7 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     earlier = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     firsts = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
     return records.join(firsts, "file").select(
-        "doc_id", F.concat(F.lit(f"{folder}/"), "file").alias("file"), "at", (F.col("first") + F.col("before")).alias("start"), "n_tokens"
+        "doc_id", F.concat(F.lit(f"{folder}/"), "file").alias("file"), "at", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "id_bytes"
     )
 
 
@@ -195,7 +217,7 @@ def neighbors(records: list[dict]) -> Iterator[list[dict]]:
     """Runs of records that lie next to each other in one file, up to ``READ_BYTES`` long."""
     run, size = [], 0
     for r in records:
-        length = HEAD + 4 * r["n_tokens"] + TAIL
+        length = HEAD + 4 * stored_words(r) + TAIL
         if run and (r["file"] != run[0]["file"] or r["at"] != run[0]["at"] + size or size + length > READ_BYTES):
             yield run
             run, size = [], 0
@@ -221,11 +243,12 @@ def read_token_files(index: DataFrame) -> DataFrame:
                 system, place = opened(path)
                 file = system.open_input_file(place)
             file.seek(run[0]["at"])
-            data = file.read(run[-1]["at"] - run[0]["at"] + HEAD + 4 * run[-1]["n_tokens"] + TAIL)
+            data = file.read(run[-1]["at"] - run[0]["at"] + HEAD + 4 * stored_words(run[-1]) + TAIL)
             starts = [r["at"] - run[0]["at"] for r in run]
-            ids = [np.frombuffer(data, "<u4", r["n_tokens"], s + HEAD) for r, s in zip(run, starts, strict=True)]
-            if b"".join(framed(ids)) != data:
+            words = [np.frombuffer(data, "<u4", stored_words(r), s + HEAD) for r, s in zip(run, starts, strict=True)]
+            if b"".join(framed(words)) != data:
                 raise ValueError(f"damaged record in {path} between bytes {run[0]['at']} and {run[0]['at'] + len(data)}")
+            ids = [w.view(f"<u{r['id_bytes']}")[: r["n_tokens"]].astype("<u4") for r, w in zip(run, words, strict=True)]
             yield pa.RecordBatch.from_arrays([
                 pa.array([r["doc_id"] for r in run], batch_type), pa.array([r["start"] for r in run], pa.int64()),
                 pa.array([r["n_tokens"] for r in run], pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary()),
@@ -243,5 +266,8 @@ def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = N
     ``tokenizers`` is the folder with ``word_bpe_49k.json``, by default the one named in TOKENIZER_DIR.
     """
     with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        index = write_token_files(load_table(spark, folder, "documents"), new_output_dir(spark, "tokens"), file.read(), words_apart=True)
+        tokenizer = file.read()
+    id_bytes = 2 if largest_id(tokenizer) < 1 << 16 else 4
+    docs = load_table(spark, folder, "documents")
+    index = write_token_files(docs, new_output_dir(spark, "tokens"), tokenizer, words_apart=True, id_bytes=id_bytes)
     return read_token_files(index).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

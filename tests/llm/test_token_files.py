@@ -89,3 +89,18 @@ def test_document_tokens(spark, sf001):
     starts = np.cumsum([0] + [len(i) for i in ids]).tolist()
     want = [(d.doc_id, s, len(i), zlib.crc32(np.array(i, "<u4").tobytes())) for d, s, i in zip(docs, starts, ids)]
     assert [tuple(r) for r in document_tokens(spark, sf001).orderBy("doc_id").collect()] == want
+
+
+def test_small_ids_take_half_the_space(spark, scratch_dir):
+    with open(WORDS, encoding="utf-8") as file:
+        tokenizer = file.read()
+    docs = spark.createDataFrame([(k, "word " * k) for k in range(200)], "doc_id long, text string")
+    read, sizes = [], []
+    for id_bytes in (4, 2):
+        index = write_token_files(docs, f"{scratch_dir}/{id_bytes}", tokenizer, id_bytes=id_bytes)
+        read.append([tuple(r) for r in read_token_files(index).orderBy("doc_id").collect()])
+        sizes.append(sum(os.path.getsize(r.file) - 16 * r.n for r in index.groupBy("file").agg(F.count("*").alias("n")).collect()))
+    assert read[0] == read[1]
+    assert sizes[0] / 2 <= sizes[1] <= sizes[0] / 2 + 2 * 200
+    with pytest.raises(ValueError, match="fit in"):
+        write_token_files(docs, f"{scratch_dir}/large", tokenizer, end_id=1 << 16, id_bytes=2)
