@@ -155,9 +155,17 @@ def classifier(kind: str, label: str = LABEL, seed: int = 42):
 MODEL_KINDS = ("logistic", "tree", "forest", "gbt")
 
 
+def counted(rows: DataFrame, cols: Sequence[str], label: str = LABEL) -> DataFrame:
+    """Rows alike in ``cols`` and the label as one row each, with their number as ``flights``."""
+    # These rows are small for the work that they make, so the number of tasks is not left to their size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    alike = rows.groupBy(*cols, label).agg(F.count("*").cast("double").alias("flights"))
+    return alike.repartition(tasks, *cols).sortWithinPartitions(*cols, label)
+
+
 @dataclass
 class Comparison:
-    """Fitted models on one split, with the encoded test rows to score."""
+    """Fitted models on one split, with the encoded rows; a training row counts ``flights`` times."""
     features: PipelineModel
     train: DataFrame
     test: DataFrame
@@ -168,17 +176,20 @@ class Comparison:
 def fit_models(sided: DataFrame, kinds: Sequence[str], cols: Sequence[str] = CATEGORICAL,
                label: str = LABEL, seed: int = 42) -> Comparison:
     """Fit encoders on the training rows only, then each classifier on one persisted,
-    encoded training set. Each returned model holds its encoders and classifier."""
+    encoded training set. Each returned model holds its encoders and classifier.
+
+    Flights with the same features and label are one training row with their number as its
+    weight, so training takes as long as there are different ones.
+    """
     train_rows = sided.where(F.col("side") == "train")
     features = feature_pipeline(cols).fit(train_rows)
-    train = features.transform(train_rows).select(label, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    train = features.transform(counted(train_rows, cols, label)).select(label, "flights", "features").persist(StorageLevel.MEMORY_AND_DISK)
     test = features.transform(sided.where(F.col("side") == "test"))
-    counts = class_counts(train, label)
+    counts = dict(train.groupBy(label).agg(F.sum("flights")).collect())
     majority = max(sorted(counts), key=lambda c: (counts[c], -c)) if counts else 0
-    train.count()
 
     def fit(kind: str) -> PipelineModel:
-        return PipelineModel(stages=[*features.stages, classifier(kind, label, seed).fit(train)])
+        return PipelineModel(stages=[*features.stages, classifier(kind, label, seed).setWeightCol("flights").fit(train)])
 
     # Independent fits over the same persisted rows run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=max(1, len(kinds))) as pool:
@@ -186,8 +197,10 @@ def fit_models(sided: DataFrame, kinds: Sequence[str], cols: Sequence[str] = CAT
     return Comparison(features, train, test, majority, models)
 
 
-def accuracy_expr(label: str = LABEL, prediction: str = "prediction"):
-    return F.avg((F.col(prediction) == F.col(label).cast("double")).cast("double"))
+def accuracy_expr(label: str = LABEL, prediction: str = "prediction", weight: str | None = None):
+    """Share of rows predicted right; with ``weight``, a row counts that many times."""
+    times = F.lit(1.0) if weight is None else F.col(weight)
+    return F.sum((F.col(prediction) == F.col(label)).cast("double") * times) / F.sum(times)
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -112,20 +112,20 @@ def _evaluate(spark: SparkSession, folder: str, kinds: Sequence[str], cols: Sequ
     sided = K.sampled_split(prepared(spark, folder))
     comp = K.fit_models(sided, kinds, cols)
     out = new_output_dir(spark, name)
-    test_raw = sided.where(F.col("side") == "test")
+    test = K.counted(sided.where(F.col("side") == "test"), cols).withColumn("majority", F.lit(comp.majority)).persist()
 
     def save_and_score(item):
         kind, model = item
         model.write().overwrite().save(f"{out}/{kind}")
-        scored = model.transform(test_raw)
-        m = scored.agg(F.count(F.lit(1)).alias("n"), K.accuracy_expr().alias("acc"),
-                       F.avg((F.col("cancelled") == comp.majority).cast("double")).alias("base")).first()
-        return kind, int(m["n"]), float(m["acc"] or 0.0), float(m["base"] or 0.0)
+        right, base = K.accuracy_expr(weight="flights"), K.accuracy_expr(prediction="majority", weight="flights")
+        m = model.transform(test).agg(F.sum("flights").alias("n"), right.alias("acc"), base.alias("base")).first()
+        return kind, int(m["n"] or 0), float(m["acc"] or 0.0), float(m["base"] or 0.0)
 
     with ThreadPoolExecutor(max_workers=max(1, len(comp.models))) as pool:
         results = list(pool.map(save_and_score, comp.models.items()))
-    train_rows = comp.train.count()
+    train_rows = int(comp.train.agg(F.sum("flights")).first()[0])
     comp.train.unpersist()
+    test.unpersist()
     sided.unpersist()
     return results, train_rows, out
 

@@ -63,6 +63,16 @@ def test_models_beat_baseline_and_reload(spark, kind, scratch_dir):
     assert [r[0] for r in again] == [r[0] for r in scored.select("prediction").collect()]
 
 
+def test_training_rows_are_different_flights_with_their_numbers(spark):
+    sided = K.sampled_split(_planted(spark))
+    comp = K.fit_models(sided, ["tree"])
+    train = sided.where("side = 'train'")
+    assert comp.train.count() == train.select(*K.CATEGORICAL, K.LABEL).distinct().count() <= 48
+    assert comp.train.agg(F.sum("flights")).first()[0] == train.count()
+    cancelled = comp.train.where("cancelled = 1").agg(F.sum("flights")).first()[0]
+    assert cancelled == train.where("cancelled = 1").count()
+
+
 def test_feature_vectors_match_indexes(spark, odd):
     idx = {(r["column"], r["value"]): r["idx"] for r in FL.flight_category_indexes(spark, odd).collect()}
     sizes = {c: sum(1 for (col, _) in idx if col == c) for c in K.CATEGORICAL}
